@@ -37,7 +37,7 @@ def category_reviews(reviews: DataFrame, businesses: DataFrame,
     partitions of very busy businesses otherwise.
     """
     ids = businesses.where(F.array_contains("categories", category)).select("business_id")
-    return reviews.join(ids, "business_id", "left_semi")
+    return reviews.join(ids, "business_id", "left_semi").select(*reviews.columns)
 
 
 def with_split(reviews: DataFrame, seed: int = settings.SPLIT_SEED) -> DataFrame:

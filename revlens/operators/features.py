@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens import settings
 from revlens.functions.text import count_occurrences, spaced_words
-from revlens.operators.lookup import fits_in_map, lookup_array, lookup_map
+from revlens.operators.lookup import fits_in_map, lookup_array, small_side
 
 
 class EmptyVocabularyError(ValueError):
@@ -27,14 +27,15 @@ def check_vocabulary(vocabulary: DataFrame, max_entries: int = settings.MAX_LOOK
 def presence_features(bags: DataFrame, vocabulary: DataFrame, terms: str = "terms") -> DataFrame:
     """Replace `terms` by feature_idx: the distinct vocabulary indices present, ascending.
 
-    The vocabulary (term -> idx, bounded by the top-list sizes) is one map
-    value for all tasks, so encoding is a narrow, per-row array expression.
-    Rows with no vocabulary term keep an empty array.
+    Terms are hash-joined to the (size-checked, broadcast) vocabulary and the
+    indices regrouped per row; rows with no vocabulary term keep an empty array.
     """
-    vocab = lookup_map(vocabulary, "term", "idx")
-    hits = F.transform(F.col(terms), lambda t: F.try_element_at(F.col("_vocab"), t))
-    idx = F.array_sort(F.array_distinct(F.filter(hits, lambda i: i.isNotNull())))
-    return bags.withColumn("_vocab", vocab).withColumn("feature_idx", idx).drop("_vocab", terms)
+    carry = [c for c in bags.columns if c != terms]
+    keyed = bags.withColumn("_row", F.monotonically_increasing_id())
+    exploded = keyed.select("_row", *carry, F.explode_outer(F.array_distinct(terms)).alias("term"))
+    hits = exploded.join(small_side(vocabulary.select("term", "idx")), "term", "left")
+    grouped = hits.groupBy("_row", *carry).agg(F.collect_set("idx").alias("_idx"))
+    return grouped.select(*carry, F.array_sort("_idx").cast("array<int>").alias("feature_idx"))
 
 
 def substring_features(df: DataFrame, vocabulary: DataFrame, words: str = "words") -> DataFrame:

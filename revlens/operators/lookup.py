@@ -1,10 +1,11 @@
-"""Small lookup tables shipped to every task as one map value.
-
-A word list or a term model is joined against every token of the corpus.
-When the table is small, turning it into a single map (computed once as an
-uncorrelated scalar subquery) lets each task look terms up inside array
-expressions, so per-review arrays never have to be exploded and regrouped.
-The table's size is checked first; callers use a join beyond the bound.
+"""Small lookup tables: word lists, term models and vocabularies.
+
+Terms are looked up by exploding them next to a row key and hash-joining
+the lookup table. The table is broadcast only after its row count has been
+checked against a bound; beyond it the join is left to the planner (a
+shuffled join). Regrouping by the row key is cheap: a row's terms are
+adjacent within one partition, so the partial aggregate folds them into one
+row before any shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ def fits_in_map(df: DataFrame, max_entries: int = settings.MAX_LOOKUP_ENTRIES) -
     return df.limit(max_entries + 1).count() <= max_entries
 
 
+def small_side(df: DataFrame, max_entries: int = settings.MAX_LOOKUP_ENTRIES) -> DataFrame:
+    """`df` marked for broadcast when its size is within the bound, else unchanged."""
+    return F.broadcast(df) if fits_in_map(df, max_entries) else df
+
+
 def lookup_map(df: DataFrame, key: str, value: str | Column) -> Column:
     """A scalar-subquery column holding `df` as a key -> value map.
 
