@@ -112,8 +112,10 @@ def keyword_sides(strong: DataFrame, per_side: int = settings.KEYWORDS_PER_SIDE,
     low = top_k_per_group(strong, ["business_id"], asc, per_side, "asc_rank", shard_by=["noun"])
     high = top_k_per_group(strong, ["business_id"], desc, per_side, "desc_rank", shard_by=["noun"])
     counts = strong.groupBy("business_id").agg(F.count(F.lit(1)).alias("cnt"))
-    both = (low.select("business_id", "noun", "score", "asc_rank")
-            .join(high.select("business_id", "noun", "desc_rank"), ["business_id", "noun"], "full")
+    both = (low.select("business_id", "noun", F.col("score").alias("_low_score"), "asc_rank")
+            .join(high.select("business_id", "noun", F.col("score").alias("_high_score"), "desc_rank"),
+                  ["business_id", "noun"], "full")
+            .withColumn("score", F.coalesce("_low_score", "_high_score"))
             .join(counts, "business_id"))
     asc_rank = F.coalesce(F.col("asc_rank"), F.col("cnt") + 1 - F.col("desc_rank"))
     both = both.withColumn("asc_pos", asc_rank)

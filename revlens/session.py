@@ -47,6 +47,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the on-disk layout of job outputs and checkpoints; a change of
+# layout gets fresh folders instead of resuming from incompatible state.
+LAYOUT_VERSION = "v1"
+
+
 def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable output folder for a job over the given inputs.
 
@@ -54,4 +59,4 @@ def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     replaces its earlier output instead of adding to it.
     """
     digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/revlens/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/revlens/{LAYOUT_VERSION}/{job}/{digest}"
