@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens import settings
 from revlens.functions.labels import sentiment_label
 from revlens.operators import aspects, corpus, tagger, terms
-from revlens.plans.common import labelled_reviews, review_corpus
+from revlens.plans.common import labelled_reviews
 from revlens.session import work_path
 from revlens.sources import stores
 from revlens.sources.tables import table
@@ -92,9 +92,60 @@ def train_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted
 
 
-def label_of(stars):
-    return sentiment_label(stars)
-
-
-__all__ = ["tokenize_corpus", "tag_corpus", "tag_agreement", "lexicon_contrast_terms", "lexicon_aspect_keywords",
-           "train_tagger", "review_corpus"]
+# Reference SQL (DuckDB) for the allow-listed tokens of every tagged review.
+POS_FILTER_SQL = """
+SELECT review_id,
+       coalesce(list_filter(tokens, lambda t: t.tag IN ('CC','CD','DT','JJ','JJR','JJS','MD','NN',
+                'RB','RBR','RBS','VB','VBD','VBG','VBN','VBP','VBZ')), []) AS kept
+FROM tagged_reviews
+"""
+
+# Reference SQL for the lower-cased allow-listed words of every rated tagged review.
+POS_UNIGRAMS_SQL = """
+SELECT review_id, CAST(stars > 3 AS INTEGER) AS label,
+       coalesce(list_transform(list_filter(tokens, lambda t: t.tag IN ('CC','CD','DT','JJ','JJR','JJS','MD','NN',
+                'RB','RBR','RBS','VB','VBD','VBG','VBN','VBP','VBZ')), lambda t: lower(t.token)), []) AS terms
+FROM tagged_reviews WHERE stars IS NOT NULL
+"""
+
+# Reference SQL for the words plus RB+VB / RB+JJ phrases of every rated tagged review.
+POS_BIGRAMS_SQL = """
+WITH k AS (
+  SELECT review_id, CAST(stars > 3 AS INTEGER) AS label,
+         coalesce(list_filter(tokens, lambda t: t.tag IN ('CC','CD','DT','JJ','JJR','JJS','MD','NN',
+                  'RB','RBR','RBS','VB','VBD','VBG','VBN','VBP','VBZ')), []) AS kept
+  FROM tagged_reviews WHERE stars IS NOT NULL
+)
+SELECT review_id, label,
+       flatten(list_transform(generate_series(1, len(kept)), lambda i:
+         CASE WHEN i > 1 AND kept[i - 1].tag = 'RB' AND kept[i].tag IN ('VB', 'JJ')
+              THEN [lower(kept[i].token), lower(kept[i - 1].token) || ' ' || lower(kept[i].token)]
+              ELSE [lower(kept[i].token)] END)) AS terms
+FROM k
+"""
+
+
+def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tagged review with its allow-listed tokens (empty when there are none or no tokens)."""
+    tagged = table(spark, tables_dir, "tagged_reviews").select("review_id", "stars", "tokens")
+    empty = F.array().cast("array<struct<token:string,tag:string>>")
+    return tagged.select("review_id", "stars", F.coalesce(terms.kept_tokens(F.col("tokens")), empty).alias("kept"))
+
+
+def pos_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tagged review, only the tokens whose tag is on the analysis allow-list, in order."""
+    return _kept(spark, tables_dir).select("review_id", "kept")
+
+
+def pos_unigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rated tagged review, its sentiment label and lower-cased allow-listed words."""
+    kept = _kept(spark, tables_dir).where(F.col("stars").isNotNull())
+    return kept.select("review_id", sentiment_label(F.col("stars")).alias("label"),
+                       F.transform("kept", lambda t: F.lower(t["token"])).alias("terms"))
+
+
+def pos_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As pos_unigrams, with 'adverb verb' and 'adverb adjective' phrases after their second word."""
+    kept = _kept(spark, tables_dir).where(F.col("stars").isNotNull())
+    return kept.select("review_id", sentiment_label(F.col("stars")).alias("label"),
+                       terms.tagged_terms(F.col("kept")).alias("terms"))

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from revlens.plans import aspects, contrast, ingest, scoring
+from revlens.plans import aspects, contrast, ingest, scoring, tagging
 from tests.conftest import duck
 
 CASES = [
@@ -29,12 +29,17 @@ CASES = [
     ("strong_aspects", aspects.strong_aspects, aspects.STRONG_ASPECTS_SQL),
     ("aspect_keywords", aspects.aspect_keywords, aspects.ASPECT_KEYWORDS_SQL),
     ("clause_scores", aspects.clause_scores, aspects.CLAUSE_SCORES_SQL),
+    ("pos_filter", tagging.pos_filter, tagging.POS_FILTER_SQL),
+    ("pos_unigrams", tagging.pos_unigrams, tagging.POS_UNIGRAMS_SQL),
+    ("pos_bigrams", tagging.pos_bigrams, tagging.POS_BIGRAMS_SQL),
 ]
 
 
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
