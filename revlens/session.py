@@ -32,18 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their tables and reliable checkpoints below it, so every
     executor can reach them. The setting must be present; set it for the
-    cluster (or, in tests, to a scratch folder).
+    cluster (or, in tests, to a scratch folder). A folder given to
+    SparkContext.setCheckpointDir serves when the setting is absent.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
