@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins by their
 # measured size and splits skewed join partitions; UTC keeps timestamps stable.
+# Case mapping through the JVM instead of ICU gives the same lower-case words
+# and spares each executor a long ICU start-up on its first lower().
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
