@@ -40,17 +40,17 @@ def alpha_words(text: Column) -> Column:
 def adjacent_pairs(words: Column) -> Column:
     """'w1 w2' for every adjacent pair of an array of words, in order.
 
-    `words` should be a column reference: the lambda reads it per element.
+    The array without its last word is zipped with the array without its
+    first, so the work is linear in the number of words.
     """
-    pairs = F.transform(
-        words,
-        lambda w, i: F.when(i > 0, F.concat(F.get(words, i - 1), F.lit(" "), w)),
-    )
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
     return F.filter(pairs, lambda p: p.isNotNull())
 
 
 def words_and_pairs(words: Column) -> Column:
-    """Words followed by their adjacent pairs (`words` a column reference)."""
+    """Words followed by their adjacent pairs."""
     return F.concat(words, adjacent_pairs(words))
 
 

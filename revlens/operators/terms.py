@@ -27,21 +27,21 @@ def tagged_terms(kept: Column, pairs: Sequence[tuple[str, str]] = settings.BIGRA
 
     After each kept token whose previous kept token forms an allowed tag pair
     with it, the phrase 'prev cur' follows the word. Dropped tokens are
-    skipped when looking back, so phrases may cross sentence ends. `kept`
-    must be a column reference (project kept_tokens first), so the lambda
-    reads it instead of recomputing it per element.
+    skipped when looking back, so phrases may cross sentence ends. Each token
+    is zipped with a copy of the array shifted by one, so every row builds
+    its arrays once instead of indexing into them per element.
     """
+    previous = F.slice(F.concat(F.array(F.lit(None)), kept), 1, F.size(kept))
 
-    def expand(t: Column, i: Column) -> Column:
+    def expand(t: Column, prev: Column) -> Column:
         word = F.lower(t["token"])
-        prev = F.get(kept, i - 1)
         pair_ok = F.lit(False)
         for a, b in pairs:
             pair_ok = pair_ok | ((prev["tag"] == a) & (t["tag"] == b))
         phrase = F.concat(F.lower(prev["token"]), F.lit(" "), word)
-        return F.when((i > 0) & pair_ok, F.array(word, phrase)).otherwise(F.array(word))
+        return F.when(prev.isNotNull() & pair_ok, F.array(word, phrase)).otherwise(F.array(word))
 
-    return F.flatten(F.transform(kept, expand))
+    return F.flatten(F.zip_with(kept, previous, expand))
 
 
 def with_tagged_terms(df: DataFrame, tokens: str = "tokens", out: str = "terms") -> DataFrame:
