@@ -97,14 +97,21 @@ def gradient(patterns: DataFrame, weights: np.ndarray, counts: bool = False) ->
     """Sum over rows of (sigmoid(x . w) - y) x as a dense vector.
 
     Each Arrow batch of patterns yields its partial sums per feature index
-    (vectorised numpy; the weight vector is vocabulary-sized), and a partial
-    aggregate adds them per index, so only vocabulary-sized data reaches the
-    driver.
+    (vectorised numpy; the weight vector is vocabulary-sized). When the
+    partials are bounded by partitions x vocabulary within
+    settings.MAX_LOOKUP_ENTRIES they are summed on the driver directly;
+    otherwise a partial aggregate adds them per index first, so only
+    vocabulary-sized data reaches the driver.
     """
     column = "features" if counts else "feature_idx"
     partials = patterns.select("label", "cnt", column).mapInArrow(
         _batch_gradients(weights, column, counts), "idx int, g double")
     g = np.zeros(len(weights))
+    if patterns.rdd.getNumPartitions() * max(len(weights), 1) <= settings.MAX_LOOKUP_ENTRIES:
+        table = partials.toArrow()
+        idx = table.column("idx").to_numpy(zero_copy_only=False).astype(np.int64)
+        np.add.at(g, idx, table.column("g").to_numpy(zero_copy_only=False))
+        return g
     for row in partials.groupBy("idx").agg(F.sum("g").alias("g")).collect():
         g[row["idx"]] = row["g"]
     return g
