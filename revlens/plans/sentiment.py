@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import settings
-from revlens.functions.text import alpha_words
+from revlens.functions.text import alpha_words, words_and_pairs
 from revlens.operators import features as feats
 from revlens.operators import metrics, model, terms
 from revlens.plans import contrast
@@ -218,6 +218,34 @@ def plain_union_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.union_vocabulary(contrast.top_plain_terms(spark, tables_dir))
 
 
+def _plain_pair_rows(spark: SparkSession, tables_dir: str, splits) -> DataFrame:
+    """(review_id, label, terms): plain words followed by their adjacent word pairs."""
+    rows = _plain_rows(spark, tables_dir, splits)
+    return rows.select("review_id", "label", words_and_pairs(F.col("words")).alias("terms"))
+
+
+def plain_bigram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exclusive vocabulary over plain words and word pairs, saved and read back."""
+    top = terms.top_terms(terms.term_counts(_plain_pair_rows(spark, tables_dir, settings.TRAINING_SPLITS)))
+    path = work_path(spark, "plain_bigram_vocabulary", tables_dir)
+    stores.write_vocabulary(terms.exclusive_vocabulary(terms.distinctive_terms(top), top), path)
+    return stores.read_vocabulary(spark, path)
+
+
+def plain_bigram_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Untagged model over words and adjacent word pairs with the exclusive vocabulary.
+
+    Terms are counted per label over plain words and word pairs, each
+    label's distinctive terms form the vocabulary, and the presence model is
+    trained and evaluated like the tagged one; saves model and metrics.
+    """
+    vocabulary = plain_bigram_vocabulary(spark, tables_dir)
+    training = feats.presence_features(_plain_pair_rows(spark, tables_dir, settings.TRAINING_SPLITS), vocabulary)
+    validation = feats.presence_features(_plain_pair_rows(spark, tables_dir, ("validate",)), vocabulary)
+    trained = _train(vocabulary, training, validation)
+    return _save_with_metrics(spark, trained, "plain_bigram_sentiment_model", tables_dir)
+
+
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain-word presence model over the exclusive plain vocabulary: (idx, term, weight)."""
     trained = _plain_model(spark, tables_dir, plain_exclusive_vocabulary(spark, tables_dir), "presence")
