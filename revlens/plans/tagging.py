@@ -33,11 +33,14 @@ def tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lexicon_tagged(spark: SparkSession, rows: DataFrame, tables_dir: str) -> DataFrame:
-    """Rows keyed by a fresh _row id, tagged with the word list: (_row, carried columns..., tokens)."""
+    """Rows keyed by a fresh _row id, tagged with the word list: (_row, carried columns..., tokens).
+
+    The carried columns travel with every token and back through the
+    regrouping, so the input is read once and never joined back by its id.
+    """
     keyed = rows.withColumn("_row", F.monotonically_increasing_id())
-    carry = [c for c in keyed.columns if c not in ("text",)]
-    tagged = tagger.tag_rows(keyed.select("_row", "text"), table(spark, tables_dir, "tag_lexicon"), ["_row"])
-    return keyed.select(*carry).join(tagged, "_row")
+    keys = ["_row"] + [c for c in keyed.columns if c not in ("text", "_row")]
+    return tagger.tag_rows(keyed, table(spark, tables_dir, "tag_lexicon"), keys)
 
 
 def lexicon_contrast_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS,
