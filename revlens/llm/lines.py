@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,19 @@ def _segments(length: int, max_edits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
+@lru_cache(maxsize=1 << 16)
+def _places(size: int, max_edits: int) -> tuple[tuple[int, int, int], ...]:
+    """(start, end, hash seed) of the parts of a line of `size` bytes that stand for it in the index."""
+    places = set()
+    for shorter in range(max_edits + 1):
+        length = size - shorter
+        for i, (start, width) in enumerate(_segments(length, max_edits)):
+            for shift in range(-i, i + 1):
+                if abs(shorter - shift) <= max_edits - i and 0 <= start + shift <= size - width:
+                    places.add((start + shift, start + shift + width, length * (max_edits + 1) + i))
+    return tuple(sorted(places))
+
+
 def segment_keys(line: bytes, max_edits: int = MAX_EDITS) -> list[int]:
     """Hashes under which a line meets every line within `max_edits` edits.
 
@@ -37,15 +51,8 @@ def segment_keys(line: bytes, max_edits: int = MAX_EDITS) -> list[int]:
     shorter could stand. A segment with i others before it is only looked for where i edits
     before it and max_edits - i after it can account for the shift.
     """
-    keys = set()
-    for shorter in range(max_edits + 1):
-        length = len(line) - shorter
-        for i, (start, size) in enumerate(_segments(length, max_edits)):
-            for shift in range(-i, i + 1):
-                if abs(shorter - shift) <= max_edits - i and 0 <= start + shift <= len(line) - size:
-                    part = line[start + shift:start + shift + size]
-                    keys.add(xxhash.xxh64_intdigest(part, length * (max_edits + 1) + i))
-    return [k - (1 << 64) if k >> 63 else k for k in keys]
+    digest = xxhash.xxh64_intdigest
+    return [digest(line[a:b], seed) - (1 << 63) for a, b, seed in _places(len(line), max_edits)]
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -117,11 +124,11 @@ def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, max_bucket: int = M
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [segment_keys(line.as_py(), max_edits) for line in batch.column(1)]
+            keys = [segment_keys(line, max_edits) for line in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["line_hash", "keys"])
 
     indexed = lines.select("line_hash", F.col("line").cast("binary")).mapInArrow(index, "line_hash bigint, keys array<bigint>")
-    entries = indexed.select(F.explode("keys").alias("key"), "line_hash")
+    entries = stored(indexed, "segment-keys").select(F.explode("keys").alias("key"), "line_hash")
     shared = stored(entries.groupBy("key").agg(F.min("line_hash").alias("u"), F.max("line_hash").alias("v")).where("u <> v").select("key"), "segments")
     members = stored(entries.join(small_side(shared, MAX_BROADCAST_ROWS), "key", "left_semi").distinct(), "members")
     wanted = members.select("line_hash").distinct()
