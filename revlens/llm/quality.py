@@ -147,14 +147,15 @@ def judge(docs: DataFrame) -> DataFrame:
     size = len(NOT_IN_CLASS) + 3
     usual = base.where("lang is not null and chars > 0").groupBy(F.col("lang").alias("language")).agg(
         F.array(*[F.avg(F.col("shares")[i]) for i in range(size)]).alias("usual"))
-    nearest = word_distances(docs, stored(common_words(docs), "common-words"))
+    reference = stored(common_words(docs), "common-words")
+    nearest = word_distances(docs, reference)
     rows = base.join(nearest.withColumnRenamed("doc_id", "d"), F.col("doc_id").eqNullSafe(F.col("d")), "left")
     rows = rows.withColumn("language", F.coalesce("language", "lang")).join(small_side(usual), "language", "left")
     rows = rows.withColumn("character_distance", divergence(F.col("shares"), F.col("usual")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     strange = ((F.col("chars") >= MIN_JUDGED_CHARS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)) | (
         (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.coalesce("word_distance", F.lit(1.0)) > MAX_WORD_DISTANCE)
-        & F.col("usual").isNotNull())
+        & F.lit(not reference.isEmpty()))
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~F.coalesce(strange, F.lit(False))).alias("kept"),
         "language", "character_distance", "word_distance")

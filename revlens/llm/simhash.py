@@ -77,7 +77,7 @@ def _spanning_links(points: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         frontier, left = [left[0]], left[1:]
         while frontier and len(left):
             at = frontier.pop()
-            near = np.bitwise_count(left ^ at) <= max_bits
+            near = np.bitwise_count((left ^ at).view(np.uint64)) <= max_bits
             links += [(int(at), int(x)) for x in left[near]]
             frontier += list(left[near])
             left = left[~near]
@@ -107,7 +107,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, max_bucket: i
     while True:
         masks = F.array(*[F.lit(_signed(m)).cast("bigint") for m in covering_masks(max_bits, level)])
         rows = rows.select(F.explode(F.transform(masks, lambda m: m.bitwiseOR(F.col("mask")))).alias("mask"), "fingerprint")
-        rows = rows.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        rows = (rows.distinct() if level else rows).withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = stored(
             rows.groupBy("mask", "key").agg(F.count("*").alias("n"), F.min("fingerprint").alias("u"),
                                             F.max("fingerprint").alias("v")).where("n > 1"), "buckets")
