@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens import settings
 from revlens.functions.text import count_occurrences, spaced_words
 from revlens.operators.lookup import fits_in_map, lookup_array, small_side
 
@@ -14,13 +13,11 @@ class EmptyVocabularyError(ValueError):
     """The vocabulary has no terms, so no model can be trained."""
 
 
-def check_vocabulary(vocabulary: DataFrame, max_entries: int = settings.MAX_LOOKUP_ENTRIES) -> int:
-    """Number of vocabulary terms; fails clearly when empty or too large to ship to tasks."""
-    size = vocabulary.limit(max_entries + 1).count()
+def check_vocabulary(vocabulary: DataFrame) -> int:
+    """Number of vocabulary terms; fails clearly when there are none."""
+    size = vocabulary.count()
     if size == 0:
         raise EmptyVocabularyError("the vocabulary is empty: both labels' frequent terms coincide")
-    if size > max_entries:
-        raise ValueError(f"vocabulary has more than {max_entries} terms")
     return size
 
 

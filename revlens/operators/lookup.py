@@ -26,35 +26,9 @@ def small_side(df: DataFrame, max_entries: int = settings.MAX_LOOKUP_ENTRIES) ->
     return F.broadcast(df) if fits_in_map(df, max_entries) else df
 
 
-def lookup_map(df: DataFrame, key: str, value: str | Column) -> Column:
-    """A scalar-subquery column holding `df` as a key -> value map.
-
-    Keys must be unique. Attach it with `withColumn` before using it inside a
-    higher-order function.
-    """
-    value_col = F.col(value) if isinstance(value, str) else value
-    entries = df.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("k"), value_col.alias("v")).alias("e"))
-    return entries.select(F.map_from_entries(F.collect_list("e"))).scalar()
-
-
 def lookup_array(df: DataFrame, value: str, order: str) -> Column:
     """A scalar-subquery column holding `df[value]` as one array ordered by `order`."""
     return df.select(
         F.transform(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))),
                     lambda e: e["v"])
     ).scalar()
-
-
-def literal_map(df: DataFrame, key: str, value: str, max_entries: int = 50_000) -> Column:
-    """`df` as a map literal carried in the plan, for per-row lookups in streaming queries.
-
-    Streaming aggregations cannot regroup exploded terms per row, so a
-    small model travels with the query instead. At most `max_entries` rows
-    are read; a larger table is refused.
-    """
-    rows = df.select(key, value).where(F.col(key).isNotNull()).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"lookup table exceeds {max_entries} rows; score it in batch instead")
-    if not rows:
-        return F.create_map().cast(f"map<string,{df.schema[value].dataType.simpleString()}>")
-    return F.map_from_arrays(F.array(*[F.lit(r[key]) for r in rows]), F.array(*[F.lit(r[value]) for r in rows]))

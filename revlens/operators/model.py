@@ -19,6 +19,7 @@ import math
 import uuid
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def compress(examples: DataFrame, features: str = "feature_idx") -> DataFrame:
 
 
 def _batch_gradients(weights: np.ndarray, column: str, counts: bool):
-    """Per Arrow batch: sum of (sigmoid(x . w) - y) * cnt * x over its patterns, as (idx, g) rows."""
+    """Per task: sum of (sigmoid(x . w) - y) * cnt * x over all its patterns, as (idx, g) rows."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
@@ -67,6 +68,7 @@ def _batch_gradients(weights: np.ndarray, column: str, counts: bool):
     schema = pa.schema([("idx", pa.int32()), ("g", pa.float64())])
 
     def run(batches):
+        total = np.zeros(size)
         for batch in batches:
             n_rows = batch.num_rows
             if n_rows == 0:
@@ -86,9 +88,9 @@ def _batch_gradients(weights: np.ndarray, column: str, counts: bool):
             margin = np.bincount(rows, weights=w[idx] * n, minlength=n_rows)
             with np.errstate(over="ignore"):
                 err = (1.0 / (1.0 + np.exp(-margin)) - label) * cnt
-            g = np.bincount(idx, weights=err[rows] * n, minlength=size)
-            nz = np.nonzero(g)[0]
-            yield pa.RecordBatch.from_arrays([pa.array(nz.astype(np.int32)), pa.array(g[nz])], schema=schema)
+            total += np.bincount(idx, weights=err[rows] * n, minlength=size)
+        nz = np.nonzero(total)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(nz.astype(np.int32)), pa.array(total[nz])], schema=schema)
 
     return run
 
@@ -96,22 +98,14 @@ def _batch_gradients(weights: np.ndarray, column: str, counts: bool):
 def gradient(patterns: DataFrame, weights: np.ndarray, counts: bool = False) -> np.ndarray:
     """Sum over rows of (sigmoid(x . w) - y) x as a dense vector.
 
-    Each Arrow batch of patterns yields its partial sums per feature index
-    (vectorised numpy; the weight vector is vocabulary-sized). When the
-    partials are bounded by partitions x vocabulary within
-    settings.MAX_LOOKUP_ENTRIES they are summed on the driver directly;
-    otherwise a partial aggregate adds them per index first, so only
-    vocabulary-sized data reaches the driver.
+    Each task yields one partial sum per feature index; those are added up per
+    index before they leave the executors, so only vocabulary-sized data
+    reaches the driver.
     """
     column = "features" if counts else "feature_idx"
     partials = patterns.select("label", "cnt", column).mapInArrow(
         _batch_gradients(weights, column, counts), "idx int, g double")
     g = np.zeros(len(weights))
-    if patterns.rdd.getNumPartitions() * max(len(weights), 1) <= settings.MAX_LOOKUP_ENTRIES:
-        table = partials.toArrow()
-        idx = table.column("idx").to_numpy(zero_copy_only=False).astype(np.int64)
-        np.add.at(g, idx, table.column("g").to_numpy(zero_copy_only=False))
-        return g
     for row in partials.groupBy("idx").agg(F.sum("g").alias("g")).collect():
         g[row["idx"]] = row["g"]
     return g
@@ -165,7 +159,9 @@ def load_state(spark: SparkSession, state_path: str):
     """The latest saved (step, weights, done), or None when nothing was saved yet."""
     try:
         saved = spark.read.parquet(state_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = saved.orderBy(F.col("step").desc()).select("step", "weights", "done").first()
     if latest is None:

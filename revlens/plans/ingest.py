@@ -10,7 +10,7 @@ from revlens.functions.labels import sentiment_label as label_of
 from revlens.functions.text import alpha_words, clean_text, words_and_pairs
 from revlens.operators import corpus
 from revlens.plans.common import review_corpus
-from revlens.session import work_path
+from revlens.session import stable_path, work_path
 from revlens.sources import json_lines, stores
 from revlens.sources.tables import table
 
@@ -144,15 +144,18 @@ def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the restaurant corpus partitioned by split; return it as read back."""
+    return stores.read_splits(spark, _saved_splits(spark, tables_dir), settings.SPLITS)
+
+
+def _saved_splits(spark: SparkSession, tables_dir: str) -> str:
     path = work_path(spark, "splits", tables_dir)
     stores.write_splits(review_corpus(spark, tables_dir), path)
-    return stores.read_splits(spark, path, settings.SPLITS)
+    return path
 
 
 def read_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the train and test splits saved by write_splits (validate is not read)."""
-    write_splits(spark, tables_dir)
-    return stores.read_splits(spark, work_path(spark, "splits", tables_dir), settings.TRAINING_SPLITS)
+    return stores.read_splits(spark, _saved_splits(spark, tables_dir), settings.TRAINING_SPLITS)
 
 
 def training_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,16 +173,15 @@ def full_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all deliveries into the current review table (one row per review, latest wins).
 
-    The table is kept under the shared folder as numbered versions; each
-    merge reads the latest version, folds in the deliveries and writes the
-    next version, so a stopped run leaves the previous version intact and a
-    rerun produces the same table.
+    The table is kept under the shared folder. Each merge publishes a complete
+    new version, so a stopped run leaves the last one current and a rerun
+    produces the same table.
     """
     from revlens.streaming.tables import merge_latest
 
     deliveries = table(spark, tables_dir, "reviews").select(
         "review_id", "user_id", "business_id", "stars", "text", "posted_at", "useful")
-    return merge_latest(spark, work_path(spark, "current_reviews", tables_dir), deliveries)
+    return merge_latest(spark, stable_path(spark, "current_reviews", tables_dir), deliveries)
 
 
 # ---------------------------------------------------------------- text views

@@ -8,7 +8,6 @@ trainer of revlens.operators.model.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from revlens.operators import features as feats
 from revlens.operators import metrics, model, terms
 from revlens.plans import contrast
 from revlens.plans.common import labelled_reviews, labelled_tagged
-from revlens.session import work_path
+from revlens.session import stable_path, work_path
 from revlens.sources import stores
 
 
@@ -49,9 +48,8 @@ def write_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reload the saved vocabulary (building it first if this input has none yet)."""
-    write_vocabulary(spark, tables_dir)
-    return stores.read_vocabulary(spark, work_path(spark, "vocabulary", tables_dir))
+    """Save the vocabulary and reload it from its files."""
+    return write_vocabulary(spark, tables_dir)
 
 
 def presence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +78,10 @@ def _train(vocabulary: DataFrame, training: DataFrame, validation: DataFrame, co
 def train_tagged(spark: SparkSession, tables_dir: str, state_path: str | None = None,
                  stop_after: int | None = None) -> TrainedModel:
     vocabulary = write_vocabulary(spark, tables_dir)
+    if state_path:
+        # Saved steps belong to one vocabulary; another one starts its own.
+        digest = vocabulary.agg(F.sum(F.xxhash64("idx", "term", "occurrences").cast("decimal(38,0)"))).first()[0]
+        state_path = f"{state_path}/{digest}"
     training = feats.presence_features(contrast.tagged_bags(spark, tables_dir), vocabulary)
     validation = feats.presence_features(
         terms.tagged_bags(labelled_tagged(spark, tables_dir, splits=("validate",))), vocabulary)
@@ -109,10 +111,11 @@ def write_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_sentiment_training(spark: SparkSession, tables_dir: str, stop_after: int = 37) -> DataFrame:
     """Train with per-step saved state, stop after `stop_after` steps, then restart and finish.
 
-    The vocabulary is saved before training; each step saves weights and
-    step number, and the restart continues from the last saved step.
+    Each step saves weights and step number under a folder that belongs to the
+    input and its vocabulary. A later call, after a real stop as well, continues
+    from the last saved step.
     """
-    state = f"{work_path(spark, 'resume_training', tables_dir)}/{uuid.uuid4().hex}"
+    state = stable_path(spark, "resume_training", tables_dir)
     train_tagged(spark, tables_dir, state_path=state, stop_after=stop_after)
     trained = train_tagged(spark, tables_dir, state_path=state)
     return trained.model

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,14 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of job outputs and checkpoints; a change of
 # layout gets fresh folders instead of resuming from incompatible state.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
+
+
+def stable_path(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder that holds what `job` keeps between runs over the same inputs, such as stream progress."""
+    digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/revlens/{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for a job over the given inputs.
+    """A fresh output folder for one run of a job.
 
-    The same job over the same inputs always gets the same folder, so a rerun
-    replaces its earlier output instead of adding to it.
+    No run writes where another one wrote, so results that are still being
+    read stay whole when the same job runs again.
     """
-    digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/revlens/{LAYOUT_VERSION}/{job}/{digest}"
+    return f"{stable_path(spark, job, *inputs)}/{uuid.uuid4().hex}"

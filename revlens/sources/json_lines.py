@@ -46,7 +46,9 @@ def _number_ok(v: Column, key: str) -> Column:
 
 def _string_list_or_null(v: Column, key: str) -> Column:
     t = _json_type(v, key)
-    return _field(v, key).isNull() | F.is_variant_null(_field(v, key)) | t.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    nulls = F.exists(F.try_variant_get(v, f"$.{key}", "array<string>"), lambda x: x.isNull())
+    is_list = t.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.coalesce(nulls, F.lit(False))
+    return _field(v, key).isNull() | F.is_variant_null(_field(v, key)) | is_list
 
 
 def _classify(lines: DataFrame, required: tuple[str, ...], value_ok: Column) -> DataFrame:
@@ -60,7 +62,13 @@ def _classify(lines: DataFrame, required: tuple[str, ...], value_ok: Column) ->
               .when(not_object, F.lit("bad_json"))
               .when(missing, F.lit("missing_key"))
               .when(~F.coalesce(value_ok, F.lit(False)), F.lit("bad_value")))
-    return lines.withColumn("_v", F.try_parse_json("line")).withColumn("reason", reason)
+    # The parser stops after the first value. Wrapped in a list with a mark behind it, a line
+    # with anything after its object either fails or has the mark in another place.
+    mark = F.md5("line")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == mark
+    parsed = F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return lines.withColumn("_v", parsed).withColumn("reason", reason)
 
 
 def classify_review_lines(lines: DataFrame) -> DataFrame:

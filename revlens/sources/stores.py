@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens import settings
 
+SPLIT_SCHEMA = "review_id string, business_id string, stars double, text string, bucket int, split string"
 SPLIT_COLUMNS = ("review_id", "business_id", "stars", "text", "bucket", "split")
 
 
@@ -23,7 +24,7 @@ def write_splits(corpus: DataFrame, path: str) -> None:
 
 def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = settings.TRAINING_SPLITS) -> DataFrame:
     """Rows of the chosen splits; only their folders are listed and read."""
-    df = spark.read.parquet(path).where(F.col("split").isin(*splits))
+    df = spark.read.schema(SPLIT_SCHEMA).parquet(path).where(F.col("split").isin(*splits))
     return df.select(*SPLIT_COLUMNS)
 
 
@@ -32,8 +33,8 @@ def write_top_terms(top: DataFrame, path: str) -> None:
 
 
 def read_top_terms(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("label").cast("int"), F.col("rank").cast("int"), "term",
-                                           F.col("n").cast("bigint"))
+    schema = "label int, rank int, term string, n bigint"
+    return spark.read.schema(schema).parquet(path).select("label", "rank", "term", "n")
 
 
 def write_vocabulary(vocabulary: DataFrame, path: str) -> None:

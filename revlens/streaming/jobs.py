@@ -11,20 +11,19 @@ write the current result after each batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from revlens import settings
 from revlens.functions.labels import sentiment_label
-from revlens.functions.text import alpha_words, words_and_pairs
+from revlens.functions.text import alpha_words
 from revlens.operators import aspects, corpus, metrics
-from revlens.operators.lookup import literal_map
-from revlens.session import work_path
+from revlens.session import stable_path
 from revlens.sources import json_lines, stores
 from revlens.sources.tables import stream_table, table
-from revlens.streaming.tables import merge_latest, read_current
+from revlens.streaming.tables import merge_latest, publish, read_current
 
 REVIEWS_SCHEMA = StructType([
     StructField("review_id", StringType()), StructField("user_id", StringType()),
@@ -41,7 +40,7 @@ TAGGED_SCHEMA = StructType([
 
 
 def _paths(spark: SparkSession, job: str, tables_dir: str, source_dir: str) -> tuple[str, str]:
-    base = work_path(spark, f"streams/{job}", tables_dir, source_dir)
+    base = stable_path(spark, f"streams/{job}", tables_dir, source_dir)
     return f"{base}/checkpoint", f"{base}/table"
 
 
@@ -60,24 +59,13 @@ def _append_batches(path: str, partition_by: tuple[str, ...] = ()):
     return write
 
 
-def _replace_table(path: str, finish=None):
-    """foreachBatch sink for aggregated results: write the current result as the table."""
+def _replace_table(path: str):
+    """foreachBatch sink for aggregated results: publish the current result as the table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        publish(batch, path)
     return write
 
 
-def _margin(terms: Column, model_map: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0).cast("double"),
-                       lambda acc, t: acc + F.coalesce(F.element_at(model_map, t), F.lit(0.0)))
-
-
-def _review_margin(text: Column, model_map: Column) -> Column:
-    words = F.coalesce(alpha_words(text), F.array().cast("array<string>"))
-    return _margin(F.array_distinct(words_and_pairs(words)), model_map)
-
-
 def _restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (table(spark, tables_dir, "businesses")
             .where(F.array_contains("categories", settings.DEFAULT_CATEGORY)).select("business_id").distinct())
@@ -93,7 +81,7 @@ def streaming_term_counts(spark: SparkSession, tables_dir: str, source_dir: str
                                                  F.explode(alpha_words(F.col("text"))).alias("term"))
     counts = words.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_replace_table(out)), checkpoint)
-    return spark.read.parquet(out).select("label", "term", "n")
+    return read_current(spark, out).select("label", "term", "n")
 
 
 def streaming_latest_reviews(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
@@ -190,15 +178,21 @@ def streaming_validation_metrics(spark: SparkSession, tables_dir: str, source_di
 
 def streaming_aspect_scores(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                             max_files: int | None = None) -> DataFrame:
-    """Per-restaurant noun scores (sum of clause scores), kept as running sums in the state store."""
+    """Per-restaurant noun scores (sum of clause scores), kept current as tagged reviews arrive.
+
+    Each micro-batch is scored like a batch, whatever the model's size, and its sums
+    are stored under its batch id; the current scores are the sums of those.
+    """
     source_dir = source_dir or tables_dir
     checkpoint, out = _paths(spark, "aspect_scores", tables_dir, source_dir)
-    model = literal_map(table(spark, tables_dir, "term_weights"), "term", "weight")
+    model = stores.term_model(table(spark, tables_dir, "term_weights"))
+    restaurants, append = _restaurants(spark, tables_dir), _append_batches(out)
     tagged = stream_table(spark, source_dir, "tagged_reviews", TAGGED_SCHEMA, max_files)
-    restaurant_reviews = tagged.join(_restaurants(spark, tables_dir), "business_id", "left_semi").select(
-        "review_id", "business_id", "tokens")
-    clauses = aspects.with_clause_terms(aspects.token_clauses(restaurant_reviews))
-    scored = clauses.withColumn("score", _margin(F.col("terms"), model))
-    sums = aspects.aspect_scores(scored.select("business_id", F.explode("nouns").alias("noun"), "score"))
-    _run(sums.writeStream.outputMode("complete").foreachBatch(_replace_table(out)), checkpoint)
-    return spark.read.parquet(out).select("business_id", "noun", "score")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.join(restaurants, "business_id", "left_semi").select("review_id", "business_id", "tokens")
+        clauses = aspects.with_clause_terms(aspects.token_clauses(kept))
+        append(aspects.aspect_scores(aspects.noun_mentions(aspects.score_clauses(clauses, model))), batch_id)
+
+    _run(tagged.writeStream.foreachBatch(write), checkpoint)
+    return aspects.aspect_scores(spark.read.parquet(out).select("business_id", "noun", "score"))

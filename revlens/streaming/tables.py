@@ -1,36 +1,53 @@
-"""Keyed tables that are merged into, kept as numbered versions under one folder.
+"""Tables that are replaced or merged into while others read them.
 
-Without a transactional table format, a merge never rewrites the version it
-reads: it writes the next version beside it. A stopped merge therefore
-leaves the previous version intact, and readers always take the highest
-complete version.
+Each change writes a complete new version into a folder of its own and then
+publishes it by appending one row to a small commit table. Readers take the
+last published version. A stopped write publishes nothing, so its folder is
+never read, and a repeated one starts from the last whole version.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.corpus import latest_versions
 
 REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "text", "posted_at", "useful")
+_COMMIT = "number bigint, folder string"
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest version number written under `path`, or None if there is none."""
+def _last_commit(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder of the last published version; None only when nothing was ever published."""
     try:
-        versions = spark.read.parquet(path).select("version")
-    except Exception:
+        commits = spark.read.schema(_COMMIT).parquet(f"{path}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    top = versions.agg(F.max("version")).first()[0]
-    return None if top is None else int(top)
+    last = commits.agg(F.max(F.struct("number", "folder")).alias("last")).first()["last"]
+    return None if last is None else (last["number"], last["folder"])
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the current version of the table at `path`."""
+    spark, folder = rows.sparkSession, f"{path}/versions/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    last = _last_commit(spark, path)
+    commit = spark.createDataFrame([((last[0] if last else 0) + 1, folder)], _COMMIT)
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no table versions under {path}")
-    return spark.read.parquet(f"{path}/version={version}").select(*REVIEW_COLUMNS)
+    """The last published version."""
+    last = _last_commit(spark, path)
+    if last is None:
+        raise FileNotFoundError(f"nothing was published under {path}")
+    return spark.read.parquet(last[1])
 
 
 def merge_latest(spark: SparkSession, path: str, deliveries: DataFrame) -> DataFrame:
@@ -39,10 +56,7 @@ def merge_latest(spark: SparkSession, path: str, deliveries: DataFrame) -> DataF
     Merging is a max over (posted_at, text, stars, useful), so merging the
     same rows again, or in another order, gives the same table.
     """
-    current = latest_version(spark, path)
     rows = deliveries.select(*REVIEW_COLUMNS)
-    if current is not None:
-        rows = spark.read.parquet(f"{path}/version={current}").select(*REVIEW_COLUMNS).unionByName(rows)
-    nxt = 0 if current is None else current + 1
-    latest_versions(rows).select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(f"{path}/version={nxt}")
-    return spark.read.parquet(f"{path}/version={nxt}").select(*REVIEW_COLUMNS)
+    if _last_commit(spark, path) is not None:
+        rows = read_current(spark, path).select(*REVIEW_COLUMNS).unionByName(rows)
+    return publish(latest_versions(rows).select(*REVIEW_COLUMNS), path)

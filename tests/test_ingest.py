@@ -18,6 +18,11 @@ BUSINESS_LINES = [
     (9, '{"business_id": null, "categories": []}'),
     (10, '{"business_id": "b7", "extra": {"a": 1}}'),
     (11, '{"business_id": "b1", "categories": ["Pizza", "Restaurants"], "city": "ignored"}'),
+    (12, '{"business_id": "b8", "categories": ["a", null]}'),
+    (13, '{"business_id": "b8", "categories": [null]}'),
+    (14, '{"business_id": "b8"} trailing'),
+    (15, '{"business_id": "b8"}{"business_id": "b9"}'),
+    (16, '{"business_id": "b8"}, {"business_id": "b9"}'),
 ]
 
 REVIEW_LINES = [
@@ -40,7 +45,8 @@ def test_business_lines(spark):
     classified = json_lines.classify_business_lines(lines)
     reasons = {r["line_id"]: r["reason"] for r in classified.collect()}
     assert reasons == {1: None, 2: None, 3: None, 4: None, 5: "bad_value", 6: "bad_json", 7: "blank",
-                       8: "missing_key", 9: "bad_value", 10: None, 11: None}
+                       8: "missing_key", 9: "bad_value", 10: None, 11: None,
+                       12: "bad_value", 13: "bad_value", 14: "bad_json", 15: "bad_json", 16: "bad_json"}
     valid = {r["line_id"]: r["categories"] for r in json_lines.valid_rows(classified, json_lines.BUSINESS_SCHEMA).collect()}
     assert valid[1] == ["Pizza", "Restaurants"] and valid[3] == [] and valid[4] is None and valid[10] is None
 
