@@ -98,16 +98,16 @@ def _batch_gradients(weights: np.ndarray, column: str, counts: bool):
 def gradient(patterns: DataFrame, weights: np.ndarray, counts: bool = False) -> np.ndarray:
     """Sum over rows of (sigmoid(x . w) - y) x as a dense vector.
 
-    Each task yields one partial sum per feature index; those are added up per
-    index before they leave the executors, so only vocabulary-sized data
-    reaches the driver.
+    Each task adds up all its patterns and yields one partial sum per feature
+    index. What reaches the driver is bounded by the number of shuffle partitions
+    times the vocabulary, however many rows there are.
     """
     column = "features" if counts else "feature_idx"
     partials = patterns.select("label", "cnt", column).mapInArrow(
         _batch_gradients(weights, column, counts), "idx int, g double")
     g = np.zeros(len(weights))
-    for row in partials.groupBy("idx").agg(F.sum("g").alias("g")).collect():
-        g[row["idx"]] = row["g"]
+    table = partials.toArrow()
+    np.add.at(g, table.column("idx").to_numpy().astype(np.int64), table.column("g").to_numpy())
     return g
 
 
