@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens import settings
 from revlens.functions.text import adjacent_pairs
-from revlens.operators.lookup import small_side
+from revlens.operators.lookup import small_side, with_summed_weights
 from revlens.operators.topk import top_k_per_group
 
 SEPARATOR = "^[.,]+$"
@@ -54,18 +54,9 @@ def with_clause_terms(clauses: DataFrame, keep_case: bool = False) -> DataFrame:
             .drop("_words", "clause_tokens"))
 
 
-def score_clauses(clauses: DataFrame, model: DataFrame, keys: tuple[str, ...] = ("review_id", "clause_pos")) -> DataFrame:
-    """Add score = sum of model weights over the clause's terms, repeats counted; 0 if none.
-
-    Clause terms are hash-joined to the size-checked model and summed back
-    per clause; a clause's terms sit in one partition, so the partial
-    aggregate folds them before the shuffle.
-    """
-    carry = [c for c in clauses.columns if c not in keys and c != "terms"]
-    exploded = clauses.select(*keys, *carry, F.explode_outer("terms").alias("term"))
-    hits = exploded.join(small_side(model.select("term", "weight")), "term", "left")
-    return hits.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carry],
-                                   F.coalesce(F.sum("weight"), F.lit(0.0)).alias("score"))
+def score_clauses(clauses: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace a clause's terms by score, the sum of their model weights: repeats counted, 0 if none."""
+    return with_summed_weights(clauses, "terms", model, "score")
 
 
 def clause_term_weights(clauses: DataFrame, model: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import count_occurrences, spaced_words
-from revlens.operators.lookup import fits_in_map, lookup_array, small_side
+from revlens.functions.text import spaced_words
+from revlens.operators.lookup import with_lookup
 
 
 class EmptyVocabularyError(ValueError):
@@ -24,37 +26,41 @@ def check_vocabulary(vocabulary: DataFrame) -> int:
 def presence_features(bags: DataFrame, vocabulary: DataFrame, terms: str = "terms") -> DataFrame:
     """Replace `terms` by feature_idx: the distinct vocabulary indices present, ascending.
 
-    Terms are hash-joined to the (size-checked, broadcast) vocabulary and the
-    indices regrouped per row; rows with no vocabulary term keep an empty array.
+    Rows with no vocabulary term get an empty array.
     """
-    carry = [c for c in bags.columns if c != terms]
-    keyed = bags.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", *carry, F.explode_outer(F.array_distinct(terms)).alias("term"))
-    hits = exploded.join(small_side(vocabulary.select("term", "idx")), "term", "left")
-    grouped = hits.groupBy("_row", *carry).agg(F.collect_set("idx").alias("_idx"))
-    return grouped.select(*carry, F.array_sort("_idx").cast("array<int>").alias("feature_idx"))
+    found = with_lookup(bags, terms, vocabulary.select("term", "idx"), "_idx")
+    present = F.array_sort(F.array_distinct(F.array_compact("_idx"))).cast("array<int>")
+    return found.withColumn("feature_idx", F.coalesce(present, F.array().cast("array<int>"))).drop("_idx", terms)
 
 
-def substring_features(df: DataFrame, vocabulary: DataFrame, words: str = "words") -> DataFrame:
-    """feature_idx = ascending idx of vocabulary terms found as substrings of the spaced word string."""
-    vocab_terms = lookup_array(vocabulary, "term", "idx")
-    s = F.col("_s")
-    found = F.transform(F.col("_terms"), lambda t, i: F.when(F.instr(s, t) > 0, i))
-    return (df.withColumn("_terms", vocab_terms).withColumn("_s", spaced_words(F.col(words)))
-            .withColumn("feature_idx", F.filter(found, lambda i: i.isNotNull()).cast("array<int>"))
-            .drop("_terms", "_s"))
+def count_features(df: DataFrame, vocabulary: DataFrame, words: str = "words") -> DataFrame:
+    """features = (idx, n) for vocabulary terms with n > 0 non-overlapping occurrences, by idx.
+
+    Terms are searched for as substrings of the spaced word string, all in one pass over
+    it, so the work grows with the text and not with the vocabulary. The vocabulary is
+    as long as the weight vector that its model keeps in one piece.
+    """
+    terms = [(row["term"], row["idx"]) for row in vocabulary.select("term", "idx").collect()]
+
+    def count(texts: pa.Array) -> pa.Array:
+        automaton = ahocorasick.Automaton()
+        for term, idx in terms:
+            automaton.add_word(term, (idx, len(term)))
+        automaton.make_automaton()
+        rows = []
+        for text in texts.to_pylist():
+            counts, ends = {}, {}
+            for end, (idx, size) in automaton.iter(text or "") if terms else ():
+                if end - size >= ends.get(idx, -1):
+                    counts[idx], ends[idx] = counts.get(idx, 0) + 1, end
+            rows.append([{"idx": idx, "n": n} for idx, n in sorted(counts.items())])
+        return pa.array(rows, pa.list_(pa.struct([("idx", pa.int32()), ("n", pa.int32())])))
+
+    counted = F.arrow_udf(count, "array<struct<idx:int,n:int>>")
+    return df.withColumn("features", counted(spaced_words(F.col(words))))
 
 
-def count_features(df: DataFrame, vocabulary: DataFrame, words: str = "words") -> DataFrame:
-    """features = (idx, n) for vocabulary terms with n > 0 non-overlapping occurrences, by idx."""
-    vocab_terms = lookup_array(vocabulary, "term", "idx")
-    s = F.col("_s")
-    counted = F.transform(F.col("_terms"), lambda t, i: F.struct(i.cast("int").alias("idx"),
-                                                                    count_occurrences(s, t).alias("n")))
-    return (df.withColumn("_terms", vocab_terms).withColumn("_s", spaced_words(F.col(words)))
-            .withColumn("features", F.filter(counted, lambda e: e["n"] > 0))
-            .drop("_terms", "_s"))
-
-
-__all__ = ["EmptyVocabularyError", "check_vocabulary", "presence_features", "substring_features",
-           "count_features", "fits_in_map"]
+def substring_features(df: DataFrame, vocabulary: DataFrame, words: str = "words") -> DataFrame:
+    """feature_idx = ascending idx of vocabulary terms found as substrings of the spaced word string."""
+    counted = count_features(df, vocabulary, words)
+    return counted.withColumn("feature_idx", F.transform("features", lambda e: e["idx"])).drop("features")

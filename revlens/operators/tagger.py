@@ -1,8 +1,7 @@
 """Part-of-speech tagging on Spark: the word-list tagger and a learned tagger.
 
-Both work on a token table (one row per token with a row key and position)
-and regroup tokens into per-review arrays only when a downstream step needs
-them; the regrouping folds each review in its own partition first.
+Token tables have one row per token, with a row key and its position. Steps that
+need whole reviews tag the tokens inside their row instead.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.tags import rule_tag
 from revlens.functions.text import word_tokens
-from revlens.operators.lookup import small_side
+from revlens.operators.lookup import small_side, with_lookup
 
 
 def token_table(rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
@@ -30,17 +29,14 @@ def lexicon_tags(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return joined.withColumn("tag", rule_tag(F.col("_lower"), F.col("_lex_tag"))).drop("_lower", "_lex_tag")
 
 
-def token_arrays(tagged: DataFrame, keys: Sequence[str], out: str = "tokens") -> DataFrame:
-    """Regroup a tagged token table into one ordered array<struct<token, tag>> per key."""
-    entry = F.struct(F.col("pos"), F.col("token"), F.col("tag"))
-    grouped = tagged.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_t"))
-    return grouped.select(*keys, F.transform("_t", lambda e: F.struct(e["token"].alias("token"),
-                                                                       e["tag"].alias("tag"))).alias(out))
-
-
-def tag_rows(rows: DataFrame, lexicon: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
-    """Rows (with unique `keys`) tagged with the word list, as (keys..., tokens array)."""
-    return token_arrays(lexicon_tags(token_table(rows, keys, text), lexicon), keys)
+def with_tagged_tokens(rows: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
+    """Replace `text` by tokens: its ordered array<struct<token, tag>>, tagged with the word list."""
+    words = rows.withColumn("_tokens", word_tokens(F.col(text))).drop(text)
+    words = words.withColumn("_lower", F.transform("_tokens", F.lower))
+    found = with_lookup(words, "_lower", lexicon.select("word", "tag"), "_tags")
+    pairs = F.zip_with("_tokens", "_tags", lambda token, tag: F.struct(
+        token.alias("token"), rule_tag(F.lower(token), tag).alias("tag")))
+    return found.withColumn("tokens", pairs).drop("_tokens", "_lower", "_tags")
 
 
 def tag_agreement(tagged_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ each business's lowest and highest nouns are reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens import settings
-from revlens.operators import aspects
-from revlens.plans.common import tagged_corpus
+from revlens.operators import aspects, corpus
+from revlens.plans import sentiment
+from revlens.plans.common import tagged_corpus, tagged_reviews
 from revlens.session import work_path
 from revlens.sources import stores
 from revlens.sources.tables import table
@@ -87,18 +88,18 @@ def _model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clause_rows(spark: SparkSession, tables_dir: str, restaurants_only: bool = True,
-                keep_case: bool = False) -> DataFrame:
+                keep_case: bool = False, source: str = "tagged_reviews") -> DataFrame:
     """Clauses of tagged reviews with terms and nouns: (review_id, business_id, clause_pos, terms, nouns)."""
-    if restaurants_only:
-        reviews = tagged_corpus(spark, tables_dir).select("review_id", "business_id", "tokens")
-    else:
-        reviews = table(spark, tables_dir, "tagged_reviews").select("review_id", "business_id", "tokens")
+    rows = tagged_corpus if restaurants_only else tagged_reviews
+    reviews = rows(spark, tables_dir, source=source).select("review_id", "business_id", "tokens")
     return aspects.with_clause_terms(aspects.token_clauses(reviews), keep_case)
 
 
 def scored_clauses(spark: SparkSession, tables_dir: str, restaurants_only: bool = True,
-                   keep_case: bool = False) -> DataFrame:
-    return aspects.score_clauses(clause_rows(spark, tables_dir, restaurants_only, keep_case), _model(spark, tables_dir))
+                   keep_case: bool = False, source: str = "tagged_reviews", model: DataFrame | None = None) -> DataFrame:
+    """Clauses with their score under `model`, a frame with term and weight; the saved term model by default."""
+    clauses = clause_rows(spark, tables_dir, restaurants_only, keep_case, source)
+    return aspects.score_clauses(clauses, _model(spark, tables_dir) if model is None else model)
 
 
 def clause_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,9 +119,10 @@ def clause_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "review_id", "business_id", "clause_pos", "score")
 
 
-def noun_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def noun_mentions(spark: SparkSession, tables_dir: str, source: str = "tagged_reviews",
+                  model: DataFrame | None = None) -> DataFrame:
     """Every noun occurrence in tagged restaurant reviews with its clause's score."""
-    return aspects.noun_mentions(scored_clauses(spark, tables_dir))
+    return aspects.noun_mentions(scored_clauses(spark, tables_dir, source=source, model=model))
 
 
 def aspect_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +147,43 @@ def aspect_keywords(spark: SparkSession, tables_dir: str, per_side: int = settin
     return sides
 
 
+def trained_aspect_keywords(spark: SparkSession, tables_dir: str, source: str = "archive_reviews",
+                            per_side: int = settings.KEYWORDS_PER_SIDE) -> DataFrame:
+    """Train and save the sentiment model on `source`, then rank each restaurant's nouns there with it."""
+    model = sentiment.sentiment_model(spark, tables_dir, source=source)
+    scores = aspects.aspect_scores(noun_mentions(spark, tables_dir, source, model))
+    strong = aspects.strong_aspects(scores.withColumn("score", F.round("score", 6)))
+    sides = aspects.keyword_sides(strong, per_side)
+    stores.write_keywords(aspects.keyword_records(sides), work_path(spark, "trained_keywords", tables_dir))
+    return sides
+
+
+def aspect_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean clause score per restaurant, noun and year, and its change since the latest earlier year.
+
+    A review counts in the year of its first delivery; edits and repeats add nothing.
+    """
+    posted = table(spark, tables_dir, "reviews").groupBy("review_id").agg(F.year(F.min("posted_at")).alias("year"))
+    yearly = (noun_mentions(spark, tables_dir).join(posted, "review_id").groupBy("business_id", "noun", "year")
+              .agg(F.count("*").alias("mentions"), F.avg("score").alias("score")))
+    earlier = F.lag("score").over(Window.partitionBy("business_id", "noun").orderBy("year"))
+    return yearly.withColumn("change", F.col("score") - earlier)
+
+
+def local_aspect_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each restaurant's mean clause score per noun beside that of the other restaurants of its city."""
+    places = corpus.dedupe_businesses(table(spark, tables_dir, "businesses")).select(
+        "business_id", F.lower(F.trim("city")).alias("city"), "state")
+    own = (noun_mentions(spark, tables_dir).groupBy("business_id", "noun")
+           .agg(F.count("*").alias("mentions"), F.sum("score").alias("total")).join(places, "business_id"))
+    town = own.groupBy("city", "state", "noun").agg(F.sum("mentions").alias("all_mentions"), F.sum("total").alias("all_total"))
+    peers = F.col("all_mentions") - F.col("mentions")
+    compared = own.join(town, ["city", "state", "noun"]).select(
+        "business_id", "noun", "city", "state", "mentions", (F.col("total") / F.col("mentions")).alias("score"),
+        peers.alias("peer_mentions"), F.when(peers > 0, (F.col("all_total") - F.col("total")) / peers).alias("peer_score"))
+    return compared.withColumn("lead", F.col("score") - F.col("peer_score"))
+
+
 def business_keywords_compat(spark: SparkSession, tables_dir: str,
                              per_side: int = settings.KEYWORDS_PER_SIDE) -> DataFrame:
     """Keywords as the original code computed them: case kept, the top noun left out of highest."""

@@ -94,19 +94,19 @@ FROM top GROUP BY term
 """
 
 
-def plain_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(review_id, label, terms) of restaurant training reviews, plain a-z words."""
-    return terms.plain_bags(labelled_reviews(spark, tables_dir))
+def plain_bags(spark: SparkSession, tables_dir: str, **corpus) -> DataFrame:
+    """(review_id, label, terms) of training reviews, plain a-z words; `corpus` as in labelled_reviews."""
+    return terms.plain_bags(labelled_reviews(spark, tables_dir, **corpus))
 
 
-def tagged_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(review_id, label, terms) of tagged restaurant training reviews."""
-    return terms.tagged_bags(labelled_tagged(spark, tables_dir))
+def tagged_bags(spark: SparkSession, tables_dir: str, **corpus) -> DataFrame:
+    """(review_id, label, terms) of tagged training reviews; `corpus` as in labelled_tagged."""
+    return terms.tagged_bags(labelled_tagged(spark, tables_dir, **corpus))
 
 
-def top_plain_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS) -> DataFrame:
+def top_plain_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS, **corpus) -> DataFrame:
     """The k most frequent plain words per label in restaurant training reviews."""
-    return terms.top_terms(terms.term_counts(plain_bags(spark, tables_dir)), k)
+    return terms.top_terms(terms.term_counts(plain_bags(spark, tables_dir, **corpus)), k)
 
 
 def plain_contrast_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS,
@@ -115,15 +115,15 @@ def plain_contrast_terms(spark: SparkSession, tables_dir: str, k: int = settings
     return terms.distinctive_terms(top_plain_terms(spark, tables_dir, k), count)
 
 
-def tagged_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tagged_term_counts(spark: SparkSession, tables_dir: str, **corpus) -> DataFrame:
     """Occurrences of every tagged term per label in restaurant training reviews."""
-    return terms.term_counts(tagged_bags(spark, tables_dir))
+    return terms.term_counts(tagged_bags(spark, tables_dir, **corpus))
 
 
-def write_top_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS) -> DataFrame:
+def write_top_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS, **corpus) -> DataFrame:
     """Save each label's k most frequent tagged terms partitioned by label; return them as read back."""
     path = work_path(spark, "top_terms", tables_dir)
-    stores.write_top_terms(terms.top_terms(tagged_term_counts(spark, tables_dir), k), path)
+    stores.write_top_terms(terms.top_terms(tagged_term_counts(spark, tables_dir, **corpus), k), path)
     return stores.read_top_terms(spark, path)
 
 
@@ -132,9 +132,12 @@ def exclusive_tagged_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.exclusive_terms(write_top_terms(spark, tables_dir))
 
 
-def contrast_terms(spark: SparkSession, tables_dir: str, count: int = settings.DISTINCTIVE_TERMS) -> DataFrame:
-    """Tagged terms that set positive restaurant reviews apart: (label, rank, term, n)."""
-    return terms.distinctive_terms(write_top_terms(spark, tables_dir), count)
+def contrast_terms(spark: SparkSession, tables_dir: str, count: int = settings.DISTINCTIVE_TERMS, **corpus) -> DataFrame:
+    """Tagged terms that set positive reviews apart: (label, rank, term, n).
+
+    Restaurant reviews by default; `category`, `splits` and `source` choose others.
+    """
+    return terms.distinctive_terms(write_top_terms(spark, tables_dir, **corpus), count)
 
 
 def union_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

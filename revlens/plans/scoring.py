@@ -15,7 +15,7 @@ from revlens.functions.labels import sentiment_label
 from revlens.functions.text import alpha_words, words_and_pairs
 from revlens.operators import features as feats
 from revlens.operators import metrics
-from revlens.operators.lookup import small_side
+from revlens.operators.lookup import small_side, with_summed_weights
 from revlens.plans.common import review_corpus
 from revlens.sources import stores
 from revlens.sources.tables import table
@@ -66,21 +66,13 @@ READ_MODEL_SQL = "SELECT term, weight FROM term_weights"
 def score_rows(rows: DataFrame, model: DataFrame, carry: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """Margin and prediction per row of `rows` (which has `text`), keeping the `carry` columns.
 
-    The distinct words and word pairs of each row, plus one null sentinel,
-    are joined to the size-checked model. Only hits and the sentinel go on
-    to the per-row sum, so rows without hits (and null or empty text) keep
-    margin 0 while terms the model lacks never reach the aggregate.
+    The margin sums the weights of the distinct words and word pairs; null and empty
+    texts have margin 0.
     """
-    # The words are projected next to the non-deterministic row id, which
-    # keeps Spark from inlining the regular expression into each use below.
-    keyed = rows.select(*carry, alpha_words(F.col("text")).alias("_words"),
-                        F.monotonically_increasing_id().alias("_row"))
-    bag = F.coalesce(F.array_distinct(words_and_pairs(F.col("_words"))), F.array().cast("array<string>"))
-    terms = keyed.select("_row", *carry, F.explode(F.concat(F.array(F.lit(None).cast("string")), bag)).alias("term"))
-    hits = (terms.join(small_side(model.select("term", "weight")), "term", "left")
-            .where(F.col("term").isNull() | F.col("weight").isNotNull()))
-    summed = hits.groupBy("_row", *carry).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("margin"))
-    return summed.select(*carry, "margin", (F.col("margin") > 0).cast("int").alias("prediction"))
+    words = rows.select(*carry, alpha_words(F.col("text")).alias("_words"))
+    bags = words.select(*carry, F.array_distinct(words_and_pairs(F.col("_words"))).alias("_terms"))
+    return with_summed_weights(bags, "_terms", model, "margin").select(
+        *carry, "margin", (F.col("margin") > 0).cast("int").alias("prediction"))
 
 
 def _model(spark: SparkSession, tables_dir: str) -> DataFrame:

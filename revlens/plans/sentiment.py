@@ -19,7 +19,7 @@ from revlens.functions.text import alpha_words, words_and_pairs
 from revlens.operators import features as feats
 from revlens.operators import metrics, model, terms
 from revlens.plans import contrast
-from revlens.plans.common import labelled_reviews, labelled_tagged
+from revlens.plans.common import labelled_reviews
 from revlens.session import stable_path, work_path
 from revlens.sources import stores
 
@@ -38,15 +38,18 @@ class TrainedModel:
 
 # ---------------------------------------------------------------- vocabulary
 
-def write_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinctive tagged terms as the model vocabulary, saved and read back."""
-    top = contrast.write_top_terms(spark, tables_dir)
-    vocabulary = terms.exclusive_vocabulary(terms.distinctive_terms(top), top)
-    path = work_path(spark, "vocabulary", tables_dir)
+def _saved_vocabulary(spark: SparkSession, vocabulary: DataFrame, job: str, tables_dir: str) -> DataFrame:
+    path = work_path(spark, job, tables_dir)
     stores.write_vocabulary(vocabulary, path)
     return stores.read_vocabulary(spark, path)
 
 
+def write_vocabulary(spark: SparkSession, tables_dir: str, **corpus) -> DataFrame:
+    """Distinctive tagged terms as the model vocabulary, saved and read back."""
+    top = contrast.write_top_terms(spark, tables_dir, **corpus)
+    return _saved_vocabulary(spark, terms.exclusive_vocabulary(terms.distinctive_terms(top), top), "vocabulary", tables_dir)
+
+
 def read_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the vocabulary and reload it from its files."""
     return write_vocabulary(spark, tables_dir)
@@ -61,12 +64,11 @@ def presence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training
 
-def _train(vocabulary: DataFrame, training: DataFrame, validation: DataFrame, counts: bool = False,
-           state_path: str | None = None, stop_after: int | None = None) -> TrainedModel:
+def _train(vocabulary: DataFrame, training: DataFrame, validation: DataFrame, counts: bool = False, **descent) -> TrainedModel:
     size = feats.check_vocabulary(vocabulary)
     column = "features" if counts else "feature_idx"
     patterns = model.compress(training.select("label", column), column)
-    weights, steps = model.fit_gd(patterns, size, counts=counts, state_path=state_path, stop_after=stop_after)
+    weights, steps = model.fit_gd(patterns, size, counts=counts, **descent)
     return TrainedModel(
         vocabulary=vocabulary, weights=weights, steps=steps,
         model=model.explain(vocabulary, weights),
@@ -76,16 +78,18 @@ def _train(vocabulary: DataFrame, training: DataFrame, validation: DataFrame, co
 
 
 def train_tagged(spark: SparkSession, tables_dir: str, state_path: str | None = None,
-                 stop_after: int | None = None) -> TrainedModel:
-    vocabulary = write_vocabulary(spark, tables_dir)
+                 source: str = "tagged_reviews", category: str = settings.DEFAULT_CATEGORY, **descent) -> TrainedModel:
+    """Train on the tagged reviews of one category; `descent` takes steps, step_size and more, as in model.fit_gd."""
+    corpus = {"source": source, "category": category}
+    vocabulary = write_vocabulary(spark, tables_dir, **corpus)
     if state_path:
         # Saved steps belong to one vocabulary; another one starts its own.
         digest = vocabulary.agg(F.sum(F.xxhash64("idx", "term", "occurrences").cast("decimal(38,0)"))).first()[0]
         state_path = f"{state_path}/{digest}"
-    training = feats.presence_features(contrast.tagged_bags(spark, tables_dir), vocabulary)
+    training = feats.presence_features(contrast.tagged_bags(spark, tables_dir, **corpus), vocabulary)
     validation = feats.presence_features(
-        terms.tagged_bags(labelled_tagged(spark, tables_dir, splits=("validate",))), vocabulary)
-    return _train(vocabulary, training, validation, state_path=state_path, stop_after=stop_after)
+        contrast.tagged_bags(spark, tables_dir, splits=("validate",), **corpus), vocabulary)
+    return _train(vocabulary, training, validation, state_path=state_path, **descent)
 
 
 def _save(spark: SparkSession, trained: TrainedModel, job: str, tables_dir: str) -> DataFrame:
@@ -94,13 +98,13 @@ def _save(spark: SparkSession, trained: TrainedModel, job: str, tables_dir: str)
     return stores.read_model_weights(spark, path)
 
 
-def sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the tagged-term model; save vocabulary, weights and metadata; return the weights."""
-    trained = train_tagged(spark, tables_dir)
-    saved = _save(spark, trained, "sentiment_model", tables_dir)
-    evaluation_path = work_path(spark, "sentiment_model_metrics", tables_dir)
-    evaluation_report(trained).write.mode("overwrite").parquet(evaluation_path)
-    return saved
+def sentiment_model(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Train the tagged-term model; save vocabulary, weights and metadata; return the saved weights.
+
+    `options` are those of train_tagged. The result can be passed as `model` to the
+    aspect and scoring jobs.
+    """
+    return _save_with_metrics(spark, train_tagged(spark, tables_dir, **options), "sentiment_model", tables_dir)
 
 
 def write_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +188,7 @@ def converged_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame
     path = work_path(spark, "converged_sentiment_model", tables_dir)
     stores.write_model(trained_model, stores.model_metadata(spark, steps=fitted.summary.totalIterations), path)
     validation = feats.presence_features(
-        terms.tagged_bags(labelled_tagged(spark, tables_dir, splits=("validate",))), vocabulary)
+        contrast.tagged_bags(spark, tables_dir, splits=("validate",)), vocabulary)
     report = metrics.classification_metrics(model.predictions(validation, weights))
     report.write.mode("overwrite").parquet(work_path(spark, "converged_sentiment_model_metrics", tables_dir))
     return stores.read_model_weights(spark, path)
@@ -192,15 +196,18 @@ def converged_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- plain-word models
 
-def _plain_rows(spark: SparkSession, tables_dir: str, splits) -> DataFrame:
-    reviews = labelled_reviews(spark, tables_dir, splits=splits)
+def _plain_rows(spark: SparkSession, tables_dir: str, splits, source: str = "reviews") -> DataFrame:
+    reviews = labelled_reviews(spark, tables_dir, splits=splits, source=source)
     return reviews.select("review_id", "label", alpha_words(F.col("text")).alias("words"))
 
 
-def _plain_model(spark: SparkSession, tables_dir: str, vocabulary: DataFrame, kind: str) -> TrainedModel:
-    """Train a plain-word model with presence, substring or count features."""
-    train_rows = _plain_rows(spark, tables_dir, settings.TRAINING_SPLITS)
-    val_rows = _plain_rows(spark, tables_dir, ("validate",))
+def _plain_model(spark: SparkSession, tables_dir: str, vocabulary: DataFrame, kind: str,
+                 source: str = "reviews") -> TrainedModel:
+    """Save the vocabulary and train a plain-word model with presence, substring or count features."""
+    vocabulary = _saved_vocabulary(spark, vocabulary, "plain_vocabulary", tables_dir)
+    feats.check_vocabulary(vocabulary)
+    train_rows = _plain_rows(spark, tables_dir, settings.TRAINING_SPLITS, source)
+    val_rows = _plain_rows(spark, tables_dir, ("validate",), source)
 
     def encode(df: DataFrame) -> DataFrame:
         if kind == "presence":
@@ -212,8 +219,8 @@ def _plain_model(spark: SparkSession, tables_dir: str, vocabulary: DataFrame, ki
     return _train(vocabulary, encode(train_rows), encode(val_rows), counts=(kind == "count"))
 
 
-def plain_exclusive_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    top = contrast.top_plain_terms(spark, tables_dir)
+def plain_exclusive_vocabulary(spark: SparkSession, tables_dir: str, source: str = "reviews") -> DataFrame:
+    top = contrast.top_plain_terms(spark, tables_dir, source=source)
     return terms.exclusive_vocabulary(terms.distinctive_terms(top), top)
 
 
@@ -230,9 +237,8 @@ def _plain_pair_rows(spark: SparkSession, tables_dir: str, splits) -> DataFrame:
 def plain_bigram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exclusive vocabulary over plain words and word pairs, saved and read back."""
     top = terms.top_terms(terms.term_counts(_plain_pair_rows(spark, tables_dir, settings.TRAINING_SPLITS)))
-    path = work_path(spark, "plain_bigram_vocabulary", tables_dir)
-    stores.write_vocabulary(terms.exclusive_vocabulary(terms.distinctive_terms(top), top), path)
-    return stores.read_vocabulary(spark, path)
+    vocabulary = terms.exclusive_vocabulary(terms.distinctive_terms(top), top)
+    return _saved_vocabulary(spark, vocabulary, "plain_bigram_vocabulary", tables_dir)
 
 
 def plain_bigram_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,9 +255,12 @@ def plain_bigram_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFr
     return _save_with_metrics(spark, trained, "plain_bigram_sentiment_model", tables_dir)
 
 
-def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plain-word presence model over the exclusive plain vocabulary: (idx, term, weight)."""
-    trained = _plain_model(spark, tables_dir, plain_exclusive_vocabulary(spark, tables_dir), "presence")
+def train_classifier(spark: SparkSession, tables_dir: str, source: str = "archive_reviews") -> DataFrame:
+    """Plain-word presence model over the exclusive plain vocabulary: (idx, term, weight).
+
+    It needs reviews whose labels have frequent words of their own, which the archive has.
+    """
+    trained = _plain_model(spark, tables_dir, plain_exclusive_vocabulary(spark, tables_dir, source), "presence", source)
     return trained.model.select("idx", "term", "weight")
 
 
@@ -286,10 +295,11 @@ def dataset_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from revlens.plans.common import review_corpus
 
-    vocabulary = contrast.plain_contrast_terms(spark, tables_dir)
-    indexed = terms.union_vocabulary(vocabulary)
+    # Contrast terms are exclusive to one label, so each is one vocabulary row.
+    vocabulary = _saved_vocabulary(
+        spark, terms.union_vocabulary(contrast.plain_contrast_terms(spark, tables_dir)), "plain_vocabulary", tables_dir)
     rows = review_corpus(spark, tables_dir).select("split", alpha_words(F.col("text")).alias("words"))
-    encoded = feats.presence_features(rows, indexed, terms="words")
+    encoded = feats.presence_features(rows, vocabulary, terms="words")
     training = F.col("split").isin(*settings.TRAINING_SPLITS)
     counts = encoded.agg(
         F.count_if(F.col("split") == "train").alias("train"),

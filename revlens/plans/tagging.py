@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens import settings
 from revlens.functions.labels import sentiment_label
+from revlens.functions.text import word_tokens
 from revlens.operators import aspects, corpus, tagger, terms
 from revlens.plans.common import labelled_reviews
 from revlens.session import work_path
@@ -32,22 +33,11 @@ def tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagger.tag_agreement(table(spark, tables_dir, "tagged_reviews"), table(spark, tables_dir, "tag_lexicon"))
 
 
-def _lexicon_tagged(spark: SparkSession, rows: DataFrame, tables_dir: str) -> DataFrame:
-    """Rows keyed by a fresh _row id, tagged with the word list: (_row, carried columns..., tokens).
-
-    The carried columns travel with every token and back through the
-    regrouping, so the input is read once and never joined back by its id.
-    """
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
-    keys = ["_row"] + [c for c in keyed.columns if c not in ("text", "_row")]
-    return tagger.tag_rows(keyed, table(spark, tables_dir, "tag_lexicon"), keys)
-
-
 def lexicon_contrast_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS,
                            count: int = settings.DISTINCTIVE_TERMS) -> DataFrame:
     """Contrast terms of restaurant training reviews tagged with the word list; saves both top lists."""
     rows = labelled_reviews(spark, tables_dir).select("label", "text")
-    tagged = _lexicon_tagged(spark, rows, tables_dir)
+    tagged = tagger.with_tagged_tokens(rows, table(spark, tables_dir, "tag_lexicon"))
     bags = terms.with_tagged_terms(tagged).select("label", "terms")
     top = terms.top_terms(terms.term_counts(bags), k)
     path = work_path(spark, "lexicon_top_terms", tables_dir)
@@ -55,46 +45,61 @@ def lexicon_contrast_terms(spark: SparkSession, tables_dir: str, k: int = settin
     return terms.distinctive_terms(stores.read_top_terms(spark, path), count)
 
 
+def text_aspect_scores(spark: SparkSession, reviews: DataFrame, tables_dir: str) -> DataFrame:
+    """Summed clause score per (business_id, noun) of reviews with text, tagged with the word list."""
+    rows = reviews.where(F.col("text").isNotNull()).select("business_id", "text")
+    tagged = tagger.with_tagged_tokens(rows, table(spark, tables_dir, "tag_lexicon"))
+    clauses = aspects.with_clause_terms(aspects.token_clauses(tagged))
+    scored = aspects.score_clauses(clauses, stores.term_model(table(spark, tables_dir, "term_weights")))
+    return aspects.aspect_scores(scored.select("business_id", F.explode("nouns").alias("noun"), "score"))
+
+
 def lexicon_aspect_keywords(spark: SparkSession, tables_dir: str,
                             per_side: int = settings.KEYWORDS_PER_SIDE) -> DataFrame:
     """Per restaurant keywords from all its reviews with text, tagged with the word list."""
     reviews = corpus.category_reviews(
         table(spark, tables_dir, "reviews").select("business_id", "text"), table(spark, tables_dir, "businesses"))
-    tagged = _lexicon_tagged(spark, reviews.where(F.col("text").isNotNull()), tables_dir)
-    clauses = aspects.with_clause_terms(aspects.token_clauses(tagged))
-    model = stores.term_model(table(spark, tables_dir, "term_weights"))
-    scored = aspects.score_clauses(clauses, model, keys=("_row", "clause_pos"))
-    mentions = scored.select("business_id", F.explode("nouns").alias("noun"), "score")
-    sides = aspects.keyword_sides(aspects.strong_aspects(aspects.aspect_scores(mentions)), per_side)
+    sides = aspects.keyword_sides(aspects.strong_aspects(text_aspect_scores(spark, reviews, tables_dir)), per_side)
     stores.write_keywords(aspects.keyword_records(sides), work_path(spark, "lexicon_keywords", tables_dir))
     return sides
 
 
+def _learned_tagger(spark: SparkSession, tables_dir: str) -> str:
+    """Learn a tagger from the tagged reviews of buckets 0-7 and save it; returns its folder."""
+    tagged = corpus.with_split(table(spark, tables_dir, "tagged_reviews").select("review_id", "tokens"))
+    path = work_path(spark, "tagger", tables_dir)
+    stores.write_tagger(tagger.learn_tagger(tagged.where(F.col("bucket") < settings.TRAIN_BUCKETS)), path)
+    return path
+
+
 def train_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn a tagger on tagged reviews of buckets 0-7 and tag those of buckets 8-9.
 
     The learned tables are saved for reuse, and held-out accuracy (overall
     and per tag) is written beside them.
     """
+    path = _learned_tagger(spark, tables_dir)
     tagged = corpus.with_split(table(spark, tables_dir, "tagged_reviews").select("review_id", "tokens"))
-    training = tagged.where(F.col("bucket") < settings.TRAIN_BUCKETS)
     held_out = tagged.where(F.col("bucket") >= settings.TRAIN_BUCKETS)
-    path = work_path(spark, "tagger", tables_dir)
-    for name, frame in tagger.learn_tagger(training).items():
-        frame.write.mode("overwrite").parquet(f"{path}/{name}")
-    saved = {name: spark.read.parquet(f"{path}/{name}") for name in ("pair", "word", "suffix")}
-    predicted = tagger.apply_tagger(saved, held_out)
+    predicted = tagger.apply_tagger(stores.read_tagger(spark, path), held_out)
     truth = held_out.select("review_id", F.posexplode("tokens").alias("pos", "t")).select(
         "review_id", F.col("pos").cast("int").alias("pos"), F.col("t.tag").alias("given"))
     scored = predicted.join(truth, ["review_id", "pos"])
     per_tag = scored.groupBy(F.col("given").alias("tag")).agg(
         F.count(F.lit(1)).alias("tokens"), F.count_if(F.col("tag") == F.col("given")).alias("correct"))
     overall = per_tag.agg(F.lit("ALL").alias("tag"), F.sum("tokens").alias("tokens"), F.sum("correct").alias("correct"))
-    per_tag.unionByName(overall).withColumn("accuracy", F.col("correct") / F.col("tokens")).write.mode(
-        "overwrite").parquet(f"{path}/accuracy")
+    per_tag.unionByName(overall).withColumn("accuracy", F.col("correct") / F.col("tokens")).write.parquet(f"{path}/accuracy")
     return predicted
 
 
+def tag_reviews_with_learned_tagger(spark: SparkSession, tables_dir: str, tagger_path: str | None = None) -> DataFrame:
+    """Every token of every review, tagged by a saved tagger; without `tagger_path` one is learned and saved first."""
+    saved = stores.read_tagger(spark, tagger_path or _learned_tagger(spark, tables_dir))
+    reviews = table(spark, tables_dir, "reviews").where(F.col("text").isNotNull())
+    untagged = F.transform(word_tokens(F.col("text")), lambda t: F.struct(t.alias("token"), F.lit(None).cast("string").alias("tag")))
+    return tagger.apply_tagger(saved, reviews.select("review_id", untagged.alias("tokens")))
+
+
 # Reference SQL (DuckDB) for the allow-listed tokens of every tagged review.
 POS_FILTER_SQL = """
 SELECT review_id,

@@ -70,6 +70,16 @@ def model_metadata(spark: SparkSession, intercept: float = 0.0, steps: int | Non
     )
 
 
+def write_tagger(tables: dict[str, DataFrame], path: str) -> None:
+    """One folder per lookup table of a learned tagger."""
+    for name, frame in tables.items():
+        frame.write.mode("overwrite").parquet(f"{path}/{name}")
+
+
+def read_tagger(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(f"{path}/{name}") for name in ("pair", "word", "suffix")}
+
+
 def term_model(term_weights: DataFrame) -> DataFrame:
     """A saved term model as (term, weight), terms kept byte for byte."""
     return term_weights.select("term", "weight")

@@ -81,18 +81,17 @@ def test_keyword_records_and_reports(spark):
     assert cloud == {"a": (-1, 1.0), "é": (1, 6.0 / 9.0)}
 
 
-def test_lexicon_tagging_keeps_each_rows_own_columns(spark, tmp_path):
-    from revlens.plans import tagging
+def test_lexicon_tagging_keeps_each_rows_own_columns(spark):
+    from revlens.operators import tagger
 
     lexicon = spark.createDataFrame([("food", "NN"), ("good", "JJ"), ("was", "VBD")], "word string, tag string")
-    lexicon.write.parquet(str(tmp_path / "tag_lexicon.parquet"))
     # Repeated text under different businesses, a null text and a text without tokens.
     rows = spark.createDataFrame(
         [("b1", 1, "Food was good."), ("b2", 0, "Food was good."), ("b3", 1, None), ("b4", 0, "   "),
          ("b5", 1, "good")],
         "business_id string, label int, text string")
-    got = tagging._lexicon_tagged(spark, rows.where(F.col("text").isNotNull()), str(tmp_path))
+    got = tagger.with_tagged_tokens(rows.where(F.col("text").isNotNull()), lexicon)
     result = sorted((r["business_id"], r["label"], [(t["token"], t["tag"]) for t in r["tokens"]])
                     for r in got.collect())
     sentence = [("Food", "NN"), ("was", "VBD"), ("good", "JJ"), (".", ".")]
-    assert result == [("b1", 1, sentence), ("b2", 0, sentence), ("b5", 1, [("good", "JJ")])]
+    assert result == [("b1", 1, sentence), ("b2", 0, sentence), ("b4", 0, []), ("b5", 1, [("good", "JJ")])]
