@@ -148,6 +148,28 @@ def fit_gd(patterns: DataFrame, n_features: int, steps: int = settings.GD_STEPS,
     return w, t
 
 
+def fit_gd_groups(patterns: DataFrame, group_of: np.ndarray, rows: np.ndarray, steps: int = settings.GD_STEPS,
+                  step_size: float = settings.GD_STEP_SIZE, reg: float = settings.GD_REG,
+                  tol: float = settings.GD_TOL) -> np.ndarray:
+    """Train many models in the same passes over the patterns, each by the rule of fit_gd.
+
+    The models share no feature: feature i belongs to model group_of[i], which has
+    rows[group_of[i]] training rows. A model that has converged keeps its weights.
+    """
+    w, running = np.zeros(len(group_of)), np.ones(len(rows), bool)
+    for t in range(1, steps + 1):
+        eta = step_size / math.sqrt(t)
+        new_w = w * (1.0 - reg * eta) - eta * gradient(patterns, w) / np.maximum(rows, 1)[group_of]
+        new_w = np.where(running[group_of], new_w, w)
+        moved, size = (np.sqrt(np.bincount(group_of, x * x, len(rows))) for x in (new_w - w, new_w))
+        w = new_w
+        if t > 1:
+            running &= moved >= tol * np.maximum(size, 1.0)
+        if not running.any():
+            break
+    return w
+
+
 def save_state(spark: SparkSession, state_path: str, step: int, weights: np.ndarray, done: bool) -> None:
     """Write one record per completed step; a step's record is written whole or not at all."""
     row = [(int(step), [float(x) for x in weights], bool(done), uuid.uuid4().hex)]

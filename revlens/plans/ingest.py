@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from revlens import settings
 from revlens.functions.labels import sentiment_label as label_of
 from revlens.functions.text import alpha_words, clean_text, words_and_pairs
-from revlens.operators import corpus
+from revlens.operators import aspects, corpus
 from revlens.plans.common import review_corpus
+from revlens.plans.tagging import text_aspect_scores
 from revlens.session import stable_path, work_path
 from revlens.sources import json_lines, stores
 from revlens.sources.tables import table
+from revlens.streaming.tables import merge_latest, publish
 
 # Reference SQL (DuckDB) for the corpus views.
 CATEGORY_FILTER_SQL = """
@@ -69,46 +71,74 @@ def _business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid review lines with the declared schema; rejected lines go to quarantine."""
-    classified = _review_lines(spark, tables_dir)
-    _quarantine(spark, classified, "review_lines", tables_dir)
+    classified = _classified(spark, _review_lines(spark, tables_dir), "review_lines", tables_dir)
     return json_lines.valid_rows(classified, json_lines.REVIEW_SCHEMA)
 
 
 def read_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid business lines (business_id, categories); rejected lines go to quarantine."""
-    classified = _business_lines(spark, tables_dir)
-    _quarantine(spark, classified, "business_lines", tables_dir)
+    classified = _classified(spark, _business_lines(spark, tables_dir), "business_lines", tables_dir)
     return json_lines.valid_rows(classified, json_lines.BUSINESS_SCHEMA)
 
 
 def reject_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review lines that cannot be used, each with the first reason that applies."""
-    return _quarantine(spark, _review_lines(spark, tables_dir), "review_lines", tables_dir)
+    return json_lines.rejected_rows(_classified(spark, _review_lines(spark, tables_dir), "review_lines", tables_dir))
 
 
 def reject_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business lines that cannot be used, each with the first reason that applies."""
-    return _quarantine(spark, _business_lines(spark, tables_dir), "business_lines", tables_dir)
+    return json_lines.rejected_rows(_classified(spark, _business_lines(spark, tables_dir), "business_lines", tables_dir))
 
 
-def _quarantine(spark: SparkSession, classified: DataFrame, name: str, tables_dir: str) -> DataFrame:
-    """Write rejected lines and the per-outcome counts; return the rejected lines as saved."""
-    path = work_path(spark, f"quarantine/{name}", tables_dir)
-    json_lines.rejected_rows(classified).write.mode("overwrite").parquet(f"{path}/lines")
-    json_lines.reason_counts(classified).write.mode("overwrite").parquet(f"{path}/counts")
-    return spark.read.parquet(f"{path}/lines")
+def _classified(spark: SparkSession, lines: DataFrame, name: str, tables_dir: str) -> DataFrame:
+    """Save the classified lines, so that each is parsed once, with the counts per outcome; return them as saved.
+
+    The folder `outcome=rejected` is the quarantine: line_id, line and reason of each rejected line.
+    """
+    path = work_path(spark, f"lines/{name}", tables_dir)
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
+    kept = F.when(F.col("reason").isNotNull(), F.col("line"))
+    lines.withColumn("line", kept).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{path}/lines")
+    saved = spark.read.schema(lines.schema).parquet(f"{path}/lines")
+    json_lines.reason_counts(saved).write.parquet(f"{path}/counts")
+    return saved
 
 
 def prepare_corpus(spark: SparkSession, tables_dir: str, category: str = settings.DEFAULT_CATEGORY) -> DataFrame:
     """Raw lines to the saved split corpus of restaurant reviews, as read back."""
+    return _prepared(spark, tables_dir, read_businesses(spark, tables_dir), category)
+
+
+def _prepared(spark: SparkSession, tables_dir: str, businesses: DataFrame, category: str) -> DataFrame:
     reviews = read_reviews(spark, tables_dir).drop("line_id")
-    businesses = read_businesses(spark, tables_dir)
     kept = corpus.with_split(corpus.category_reviews(reviews, businesses, category))
     path = work_path(spark, "prepared_splits", tables_dir)
     stores.write_splits(kept, path)
     return stores.read_splits(spark, path, settings.SPLITS)
 
 
+def restaurant_pages(spark: SparkSession, tables_dir: str, category: str = settings.DEFAULT_CATEGORY) -> DataFrame:
+    """From raw lines to one page record per restaurant with reviews.
+
+    A record holds the name, the number of reviews, the share of good ones and the most
+    blamed and praised nouns. It is published as the current version of the pages table.
+    """
+    lines = _classified(spark, _business_lines(spark, tables_dir), "business_lines", tables_dir)
+    businesses = lines.where(F.col("reason").isNull())
+    reviews = _prepared(spark, tables_dir, businesses, category)
+    scores = text_aspect_scores(spark, reviews, tables_dir).withColumn("score", F.round("score", 6))
+    keywords = aspects.keyword_records(aspects.keyword_sides(aspects.strong_aspects(scores)))
+    names = businesses.groupBy("business_id").agg(F.max("name").alias("name"))
+    pages = reviews.groupBy("business_id").agg(
+        F.count("*").alias("reviews"), F.avg(label_of(F.col("stars"))).alias("positive_share"))
+    empty = F.array().cast(keywords.schema["lowest"].dataType)
+    pages = pages.join(names, "business_id", "left").join(keywords, "business_id", "left").select(
+        "business_id", "name", "reviews", "positive_share",
+        F.coalesce("lowest", empty).alias("lowest"), F.coalesce("highest", empty).alias("highest"))
+    return publish(pages, stable_path(spark, "restaurant_pages", tables_dir))
+
+
 # ---------------------------------------------------------------- corpus views
 
 def category_filter(spark: SparkSession, tables_dir: str, category: str = settings.DEFAULT_CATEGORY) -> DataFrame:
@@ -170,6 +200,21 @@ def full_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_splits(spark, tables_dir).select("review_id", "business_id", "stars", "text", "split")
 
 
+def reviewer_bias(spark: SparkSession, tables_dir: str, min_reviews: int = 10) -> DataFrame:
+    """Prolific authors whose stars lie above or below what the businesses they review usually get.
+
+    Reviews are first summed per author and business, so a busy business joins one row per
+    author. Each review counts once, in its current version.
+    """
+    current = corpus.latest_versions(table(spark, tables_dir, "reviews")).where(F.col("stars").isNotNull())
+    pairs = current.groupBy("user_id", "business_id").agg(F.count("*").alias("n"), F.sum("stars").alias("stars"))
+    usual = pairs.groupBy("business_id").agg((F.sum("stars") / F.sum("n")).alias("usual"))
+    authors = pairs.join(usual, "business_id").groupBy("user_id").agg(
+        F.sum("n").alias("reviews"), (F.sum("stars") / F.sum("n")).alias("mean_stars"),
+        (F.sum(F.col("usual") * F.col("n")) / F.sum("n")).alias("business_mean"))
+    return authors.where(F.col("reviews") >= min_reviews).withColumn("bias", F.col("mean_stars") - F.col("business_mean"))
+
+
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all deliveries into the current review table (one row per review, latest wins).
 
@@ -177,8 +222,6 @@ def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     new version, so a stopped run leaves the last one current and a rerun
     produces the same table.
     """
-    from revlens.streaming.tables import merge_latest
-
     deliveries = table(spark, tables_dir, "reviews").select(
         "review_id", "user_id", "business_id", "stars", "text", "posted_at", "useful")
     return merge_latest(spark, stable_path(spark, "current_reviews", tables_dir), deliveries)

@@ -81,12 +81,16 @@ def classify_review_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_business_lines(lines: DataFrame) -> DataFrame:
-    """(line_id, line, reason, business_id, categories); reason null for valid lines."""
+    """(line_id, line, reason, business_id, categories, name); reason null for valid lines.
+
+    The name is optional: it is null where the line has no string for it.
+    """
     v = F.col("_v")
     ok = _string_ok(v, "business_id") & _string_list_or_null(v, "categories")
     staged = _classify(lines, ("business_id",), ok)
     values = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in BUSINESS_SCHEMA]
-    return staged.select("line_id", "line", "reason", *values)
+    name = F.when(_string_ok(v, "name"), F.try_variant_get(v, "$.name", "string"))
+    return staged.select("line_id", "line", "reason", *values, name.alias("name"))
 
 
 def valid_rows(classified: DataFrame, schema: StructType) -> DataFrame:
