@@ -83,6 +83,33 @@ CLAUSE_SCORES_SQL = _SCORED_CLAUSES_CTE.replace(
 ) + "SELECT review_id, business_id, clause_pos, score FROM scores"
 
 
+# Mean clause score per restaurant, noun and year of the review's first delivery.
+ASPECT_TRENDS_SQL = _SCORED_CLAUSES_CTE + """
+, posted AS (SELECT review_id, year(min(posted_at)) AS year FROM reviews GROUP BY review_id),
+yearly AS (
+  SELECT business_id, noun, CAST(year AS INTEGER) AS year, count(*) AS mentions, avg(score) AS score
+  FROM mentions JOIN posted USING (review_id) GROUP BY business_id, noun, year
+)
+SELECT *, score - lag(score) OVER (PARTITION BY business_id, noun ORDER BY year) AS change FROM yearly
+"""
+
+# Each mention of the noun by another restaurant of the same city is one peer row.
+LOCAL_ASPECT_COMPARISON_SQL = _SCORED_CLAUSES_CTE + """
+, places AS (SELECT DISTINCT business_id, lower(trim(city)) AS city, state FROM businesses),
+placed AS (SELECT * FROM mentions JOIN places USING (business_id)),
+own AS (
+  SELECT business_id, noun, city, state, count(*) AS mentions, avg(score) AS score FROM placed GROUP BY ALL
+), peers AS (
+  SELECT o.business_id, o.noun, count(p.noun) AS peer_mentions, avg(p.score) AS peer_score
+  FROM own o LEFT JOIN placed p
+    ON p.city = o.city AND p.state = o.state AND p.noun = o.noun AND p.business_id <> o.business_id
+  GROUP BY o.business_id, o.noun
+)
+SELECT business_id, noun, city, state, mentions, score, peer_mentions, peer_score, score - peer_score AS lead
+FROM own JOIN peers USING (business_id, noun)
+"""
+
+
 def _model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.term_model(table(spark, tables_dir, "term_weights"))
 

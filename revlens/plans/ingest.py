@@ -58,6 +58,18 @@ DEDUPE_BUSINESSES_SQL = """
 SELECT DISTINCT business_id, name, city, state, categories, stars, review_count, is_open FROM businesses
 """
 
+# Authors with at least 10 reviews, each review in its current version.
+REVIEWER_BIAS_SQL = """
+WITH latest AS (
+  SELECT user_id, business_id, stars FROM reviews
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY posted_at DESC, text DESC NULLS LAST,
+                             stars DESC NULLS LAST, useful DESC NULLS LAST) = 1
+), rated AS (SELECT * FROM latest WHERE stars IS NOT NULL),
+usual AS (SELECT business_id, avg(stars) AS usual FROM rated GROUP BY business_id)
+SELECT user_id, count(*) AS reviews, avg(stars) AS mean_stars, avg(usual) AS business_mean, avg(stars) - avg(usual) AS bias
+FROM rated JOIN usual USING (business_id) GROUP BY user_id HAVING count(*) >= 10
+"""
+
 
 # ---------------------------------------------------------------- raw lines
 

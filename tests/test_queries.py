@@ -28,6 +28,9 @@ CASES = [
     ("aspect_scores", aspects.aspect_scores, aspects.ASPECT_SCORES_SQL),
     ("strong_aspects", aspects.strong_aspects, aspects.STRONG_ASPECTS_SQL),
     ("aspect_keywords", aspects.aspect_keywords, aspects.ASPECT_KEYWORDS_SQL),
+    ("aspect_trends", aspects.aspect_trends, aspects.ASPECT_TRENDS_SQL),
+    ("local_aspect_comparison", aspects.local_aspect_comparison, aspects.LOCAL_ASPECT_COMPARISON_SQL),
+    ("reviewer_bias", ingest.reviewer_bias, ingest.REVIEWER_BIAS_SQL),
     ("clause_scores", aspects.clause_scores, aspects.CLAUSE_SCORES_SQL),
     ("pos_filter", tagging.pos_filter, tagging.POS_FILTER_SQL),
     ("pos_unigrams", tagging.pos_unigrams, tagging.POS_UNIGRAMS_SQL),
@@ -35,20 +38,31 @@ CASES = [
 ]
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+def _plain(v):
+    """Rows, structs and lists as tuples; NaN as None."""
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return _plain(list(v.values()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    return v
+        return _plain(v.tolist())
+    return None if isinstance(v, float) and math.isnan(v) else v
+
+
+def _without_floats(v):
+    return tuple(map(_without_floats, v)) if isinstance(v, tuple) else None if isinstance(v, float) else v
 
 
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((_plain(tuple(r)) for r in rows), key=lambda r: (repr(_without_floats(r)), repr(r)))
+
+
+def _close(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
@@ -57,4 +71,5 @@ def test_job_matches_reference_sql(spark, request, tables, name, job, sql):
     tables_dir = request.getfixturevalue(tables)
     got = _rows(job(spark, tables_dir).collect())
     expected = _rows(duck(tables_dir).execute(sql).fetchall())
-    assert got == expected
+    assert len(got) == len(expected)
+    assert [(a, b) for a, b in zip(got, expected) if not _close(a, b)] == []
