@@ -129,8 +129,8 @@ def streaming_review_scoring(spark: SparkSession, tables_dir: str, source_dir: s
                              max_files: int | None = None) -> DataFrame:
     """Margin and prediction of each arriving review under the saved model, appended once per review.
 
-    Each micro-batch is scored like a batch: its words and pairs are
-    hash-joined to the broadcast model, so no state is kept.
+    Each micro-batch is scored like a batch, each review by itself, so no
+    state is kept.
     """
     from revlens.plans.scoring import score_rows
 
