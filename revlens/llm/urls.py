@@ -26,6 +26,11 @@ def lookup_keys(url: Column) -> Column:
     return F.when(_host(url) != "", F.array_distinct(F.concat(domains, paths)))
 
 
+def _entry_key(entry: Column) -> Column:
+    """A list entry as `lookup_keys` would spell it: without `www.` and closing slashes."""
+    return F.regexp_replace(F.lower(F.trim(entry)), r"^www\.|/+$", "")
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """(entry, list, valid_from, valid_until) from dated list changes (entry, list, action, changed_at).
 
@@ -52,7 +57,7 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     intervals travel as one list, so neither a busy host nor an entry that changed often
     multiplies rows.
     """
-    intervals = validity_intervals(changes).groupBy(F.lower("entry").alias("key")).agg(
+    intervals = validity_intervals(changes).groupBy(_entry_key(F.col("entry")).alias("key")).agg(
         F.collect_list(F.struct("entry", "list", "valid_from", "valid_until")).alias("intervals"))
     captures = captures.select("capture_id", "url", "fetched_at")
     keys = captures.select("capture_id", "url", "fetched_at", F.explode_outer(lookup_keys(F.col("url"))).alias("key"))

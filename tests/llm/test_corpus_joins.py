@@ -55,14 +55,16 @@ def test_proximity_matches_allow_words_to_stray(spark):
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = lambda d: datetime(2024, 1, d)
     changes = [("bad.com", "l", "add", day(5)), ("bad.com", "l", "add", day(6)), ("bad.com", "l", "remove", day(10)), ("bad.com", "l", "add", day(20)),
-               ("ok.org/spam", "m", "add", day(1)), ("gone.net", "l", "add", day(3)), ("gone.net", "l", "remove", day(3)), (None, "l", "add", day(1))]
+               ("ok.org/spam", "m", "add", day(1)), ("gone.net", "l", "add", day(3)), ("gone.net", "l", "remove", day(3)), (None, "l", "add", day(1)),
+               ("www.Shop.net/", "l", "add", day(1))]
     captures = [(1, "http://a.BAD.com:80/x", day(4)), (2, "http://a.bad.com/x", day(5)), (3, "https://www.bad.com", day(10)), (4, "http://bad.com?q=1", day(25)),
                 (5, "http://notbad.com/", day(25)), (6, "http://ok.org/spam/page", day(2)), (7, "http://ok.org/spammer", day(2)),
-                (8, "http://gone.net/", day(4)), (9, None, day(5)), (10, "no url", day(5)), (11, "http://bad.com/", None)]
+                (8, "http://gone.net/", day(4)), (9, None, day(5)), (10, "no url", day(5)), (11, "http://bad.com/", None),
+                (12, "https://www.shop.net/a", day(2)), (13, "http://shop.net", day(2))]
     found = urls.filter_captures(spark.createDataFrame(captures, "capture_id int, url string, fetched_at timestamp"),
                                  spark.createDataFrame(changes, "entry string, list string, action string, changed_at timestamp")).collect()
     assert len(found) == len(captures)
-    assert {r.capture_id: r.entries for r in found if r.blocked} == {2: ["bad.com"], 4: ["bad.com"], 6: ["ok.org/spam"]}
+    assert {r.capture_id: r.entries for r in found if r.blocked} == {2: ["bad.com"], 4: ["bad.com"], 6: ["ok.org/spam"], 12: ["www.Shop.net/"], 13: ["www.Shop.net/"]}
 
 
 def test_targets_stop_at_the_cap_and_share_the_rest():
