@@ -31,10 +31,12 @@ def test_half_written_version_is_ignored(spark, sf001, tmp_path):
     (jobs.streaming_aspect_scores, aspects.aspect_scores, "tagged_reviews"),
     (jobs.streaming_review_scoring, scoring.score_reviews_with_saved_model, "reviews"),
     (jobs.streaming_latest_reviews, ingest.upsert_reviews, "reviews"),
+    (jobs.streaming_validation_metrics, scoring.evaluate_saved_model, "reviews"),
+    (jobs.streaming_prepare_corpus, ingest.prepare_corpus, "review_lines"),
 ])
 def test_stream_over_two_files_equals_batch(spark, sf001, tmp_path, stream, batch, table):
     rows, source = spark.read.parquet(f"{sf001}/{table}.parquet"), tmp_path / f"{table}.parquet"
-    half = "pmod(xxhash64(review_id), 2)"
+    half = f"pmod(xxhash64({rows.columns[0]}), 2)"
     rows.where(f"{half} = 0").coalesce(1).write.mode("append").parquet(str(source))
     stream(spark, sf001, str(tmp_path))
     rows.where(f"{half} = 1").coalesce(1).write.mode("append").parquet(str(source))
