@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.topk import top_k_per_group
+from revlens.session import work_path
 
 
 def _misra_gries_batches(k: int, key: str, items: str):
@@ -33,6 +34,7 @@ def _misra_gries_batches(k: int, key: str, items: str):
 
     def run(batches):
         summaries: dict = {}
+        totals: dict = {}
         for batch in batches:
             frame = batch.to_pandas()
             exploded = frame[[key, items]].explode(items).dropna()
@@ -40,14 +42,15 @@ def _misra_gries_batches(k: int, key: str, items: str):
                 continue
             for label, counts in exploded.groupby(key)[items].value_counts().groupby(level=0):
                 merged = summaries.setdefault(int(label), {})
+                totals[int(label)] = totals.get(int(label), 0) + int(counts.sum())
                 for (_, term), c in counts.items():
                     merged[term] = merged.get(term, 0) + int(c)
                 summaries[int(label)] = prune(merged)
         for label, counters in summaries.items():
-            if counters:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([label] * len(counters), pa.int64()), pa.array(list(counters.keys()), pa.string()),
-                     pa.array(list(counters.values()), pa.int64())], schema=schema)
+            # The row without an item carries the task's number of items.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([label] * (len(counters) + 1), pa.int64()), pa.array([None, *counters], pa.string()),
+                 pa.array([totals[label], *counters.values()], pa.int64())], schema=schema)
 
     return run
 
@@ -57,14 +60,18 @@ def frequent_items(df: DataFrame, key: str, items: str, phi: float, eps: float)
 
     Returns every item with n >= phi N, no item with n < (phi - eps) N, and
     an estimate n in [true - eps N, true]; each task keeps O(1/eps) counters.
+    The summed counters are saved, so `df` is read once.
     """
     k = math.ceil(1.0 / eps)
     partial = df.select(F.col(key).cast("long").alias(key), items).mapInArrow(
         _misra_gries_batches(k, key, items), f"{key} long, item string, cnt long")
-    summed = partial.groupBy(key, "item").agg(F.sum("cnt").alias("cnt"))
+    path = work_path(df.sparkSession, "frequent_items")
+    partial.groupBy(key, "item").agg(F.sum("cnt").alias("cnt")).write.parquet(path)
+    saved = df.sparkSession.read.schema(f"{key} bigint, item string, cnt bigint").parquet(path)
+    summed = saved.where("item is not null")
     kth = (top_k_per_group(summed, [key], [F.col("cnt").desc(), F.col("item").asc()], k + 1, "_r", shard_by=["item"])
            .where(F.col("_r") == k + 1).select(key, F.col("cnt").alias("_cut")))
-    totals = df.select(key, F.size(items).alias("_len")).groupBy(key).agg(F.sum("_len").alias("_total"))
+    totals = saved.where("item is null").select(key, F.col("cnt").alias("_total"))
     estimated = (summed.join(kth, key, "left")
                  .withColumn("n", F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0)))
                  .join(totals, key))

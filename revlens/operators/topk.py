@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank", shard_by: Sequence[str] = (), shards: int = 16) -> DataFrame:
+                    rank_col: str = "rank", shard_by: Sequence[str] = (), shards: int = 128) -> DataFrame:
     """Keep the first `k` rows of each group under `order`, numbered 1..k in `rank_col`.
 
     `order` must be a total order within a group. With `shard_by` columns the

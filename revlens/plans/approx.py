@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens import settings
 from revlens.functions.labels import sentiment_label
 from revlens.functions.text import alpha_words
 from revlens.operators import corpus, sketches
@@ -33,7 +34,7 @@ def approx_noun_frequency(spark: SparkSession, tables_dir: str, eps: float = 0.0
                           delta: float = 0.01) -> DataFrame:
     """Estimated mentions per (restaurant, noun) from a count-min sketch; never below the true count."""
     tagged = tagged_corpus(spark, tables_dir).select("business_id", F.explode("tokens").alias("t"))
-    mentions = tagged.where(F.col("t.tag").isin("NN", "NNS", "NNP", "NNPS")).select(
+    mentions = tagged.where(F.col("t.tag").isin(*settings.NOUN_TAGS)).select(
         "business_id", F.lower("t.token").alias("noun"))
     return sketches.count_min(mentions, ["business_id", "noun"], eps, delta).select(
         "business_id", "noun", F.col("estimate").alias("mentions"))
