@@ -16,7 +16,7 @@ from revlens.llm.store import stored
 from revlens.operators.lookup import small_side
 
 MAX_EDITS = 2
-# Short lines such as headings and single words repeat rightly; they are left alone.
+# In shorter lines two edits can make another word; they are classed only with equal ones.
 MIN_LINE_CHARS = 20
 # Distinct lines with a common segment that one task compares; more are compared in blocks.
 MAX_BUCKET = 4096
@@ -161,16 +161,17 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     line kept is the first one in the document with the smallest doc_id. Returns
     doc_id, text (without the other lines), n_lines, n_removed and classes (position,
     class and whether removed, of each line whose class has several members), then the `carried` columns; one row per input
-    row. Lines under `min_chars` characters stay. A null text stays null with no lines. Rows that share
+    row. Lines under `min_chars` characters are classed with equal lines only. Blank lines
+    hold no text and stay, since they part paragraphs. A null text stays null with no lines. Rows that share
     a doc_id and their text do not count as copies of each other. Lines are told apart by 64-bit hashes.
     """
     rest = F.struct(F.lit(0).alias("_"), *carried).alias("rest")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", rest)
     row = F.xxhash64("doc_id", "text")
     lines = docs.select("doc_id", row.alias("row"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.where(F.length("line") >= min_chars).withColumn("line_hash", F.xxhash64("line"))
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line"))
 
-    near = stored(connected_components(line_links(lines, max_edits, max_bucket)), "line-classes")
+    near = stored(connected_components(line_links(lines.where(F.length("line") >= min_chars), max_edits, max_bucket)), "line-classes")
     places = lines.groupBy("line_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     places = places.join(near.withColumnRenamed("node", "line_hash"), "line_hash", "left")
     places = stored(places.where("n > 1 or component is not null").select(

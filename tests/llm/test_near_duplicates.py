@@ -109,10 +109,11 @@ def test_lines_kept_equal_brute_force(spark, max_bucket):
         for _ in range(rng.choice((0, 0, 1, 2, 6))):
             line[rng.randrange(len(line))] = rng.choice("xyz")
         return "".join(line)
-    docs = [(i, "\n".join([variant() for _ in range(4)] + ["short", "short"])) for i in range(15)]
+    docs = [(i, "\n".join([variant() for _ in range(4)] + ["short", "", "short", "shirt"])) for i in range(15)]
     found = {r.doc_id: r.text for r in lines.deduplicate_lines(spark.createDataFrame(docs, "doc_id bigint, text string"), max_bucket=max_bucket).collect()}
-    every = sorted({line for _, t in docs for line in t.split("\n") if len(line) >= 20})
-    label, seen, expected = components(every, lambda a, b: edit_distance(a, b) <= 2), set(), {}
+    every = sorted({line for _, t in docs for line in t.split("\n") if line})
+    near = lambda a, b: a == b or min(len(a), len(b)) >= 20 and edit_distance(a, b) <= 2
+    label, seen, expected = components(every, near), set(), {}
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
