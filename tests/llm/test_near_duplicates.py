@@ -146,6 +146,17 @@ def test_repeated_passage_stays_in_its_first_document_only(spark):
     assert found[None].text == ""
 
 
+def test_copies_of_long_sentences_and_short_endings_leave_nothing(spark):
+    rng = random.Random(6)
+    single, least = words(rng, 50), words(rng, 25)
+    ending = f"{words(rng, 10)}. {words(rng, 12)}. {words(rng, 9)}. Yes."
+    docs = [(1, single), (2, single), (3, ending), (4, f"My own start.\n{ending}\nMy own end."), (5, least), (6, least.upper())]
+    found = {r.doc_id: r for r in sentences.remove_repeats(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert [found[i].text for i in range(1, 7)] == [single, "", ending, "My own start.\nMy own end.", least, ""]
+    assert (found[2].n_sentences, found[2].n_removed, found[4].n_removed) == (1, 1, 4)
+
+
 def test_sentences_join_to_the_text():
-    for text in ("A b. C d!  E\n\nf? g", "no end", "", "...\n."):
+    for text in ("A b. C d!  E\n\nf? g", "no end", "", "...\n.", "  " + "a  b\t" * 40 + "c.  d", " " * 60):
         assert "".join(sentences.split_sentences(text)) == text
+        assert "".join(sentences.split_pieces(text)[0]) == text
