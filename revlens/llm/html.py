@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 # Elements whose content is never part of an article.
 BOILERPLATE_TAGS = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object select svg template".split())
+    "aside button dialog footer head iframe menu nav noscript object select svg template".split())
 RAW_TAGS = frozenset("script style textarea title".split())
 # Words in a class, an id or a role that mark menus, adverts, notices and reader comments.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+COMMENT_WORDS = frozenset("comment comments disqus".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong "
@@ -37,7 +38,9 @@ class _Page:
     """Elements in page order: tag, parent and whether they are boilerplate, with the text pieces between tags."""
 
     def __init__(self, html: str) -> None:
-        self.tags, self.parents, self.dropped = ["#page"], [0], [False]
+        self.tags, self.parents, self.dropped, self.in_link = ["#page"], [0], [False], [False]
+        # Forms and elements named like boilerplate, and whether the name is one of reader comments.
+        self.marked: dict[int, bool] = {}
         self.pieces: list[tuple[int, str]] = []
         open_, at, n = [0], 0, len(html)
         while at < n:
@@ -59,6 +62,42 @@ class _Page:
                 closing = re.compile(f"</{tag}\\s*>", re.I).search(html, at)
                 at = closing.end() if closing else n
                 open_.pop()
+        if self.marked:
+            self._drop_marked()
+
+    def _drop_marked(self) -> None:
+        """Drop marked elements, but for those that are laid around the article.
+
+        Such a wrapper holds the page's main element or only article element, or most of its text outside
+        links. As a notice or a comment thread can be longer than a short article, the text only counts
+        with a heading or an article inside, or with little unmarked text elsewhere: none for comments.
+        """
+        size = len(self.tags)
+        text = [0] * size
+        holds = {tag: [int(t == tag and not d) for t, d in zip(self.tags, self.dropped)] for tag in ("main", "article", "h1")}
+        for node, piece in self.pieces:
+            if not self.in_link[node]:
+                text[node] += len(piece.strip())
+        loose = text.copy()
+        for i in range(size - 1, 0, -1):
+            parent = self.parents[i]
+            text[parent] += text[i]
+            loose[parent] += loose[i] * (i not in self.marked)
+            for counts in holds.values():
+                counts[parent] += counts[i]
+        mains, articles, headings = holds.values()
+        elsewhere = loose[0]
+        for i in range(1, size):
+            if self.dropped[self.parents[i]]:
+                self.dropped[i] = True
+            elif i in self.marked and not self.dropped[i]:
+                comments = self.marked[i]
+                wraps = mains[i] > 0 or (not mains[0] and not comments and articles[i] == articles[0] == 1)
+                if not wraps and 2 * text[i] > text[0]:
+                    wraps = headings[i] + articles[i] > 0 or not elsewhere or (not comments and text[i] > 4 * elsewhere)
+                self.dropped[i] = not wraps
+                elsewhere += loose[i] * wraps
+        self.pieces = [(node, piece) for node, piece in self.pieces if not self.dropped[node]]
 
     def _close(self, open_: list[int], tag: str) -> None:
         for depth in range(len(open_) - 1, 0, -1):
@@ -80,9 +119,12 @@ class _Page:
         inside = any(self.tags[i] in ARTICLE_TAGS for i in open_)
         header = not inside and (tag == "header" or "header" in words or "masthead" in words)
         marked = tag not in ("html", "body") and tag not in ARTICLE_TAGS and (header or bool(words & BOILERPLATE_WORDS))
+        if marked or tag == "form":
+            self.marked[len(self.tags)] = bool(words & COMMENT_WORDS)
         self.tags.append(tag)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or marked or tag in BOILERPLATE_TAGS or tag in RAW_TAGS)
+        self.in_link.append(self.in_link[parent] or tag == "a")
+        self.dropped.append(self.dropped[parent] or tag in BOILERPLATE_TAGS or tag in RAW_TAGS)
         if tag not in VOID_TAGS:
             open_.append(len(self.tags) - 1)
         elif tag in ("br", "hr") and not self.dropped[parent]:
@@ -92,13 +134,10 @@ class _Page:
         """Characters per tag of every element, lowered the more of its text and tags are links."""
         size = len(self.tags)
         chars, tags, link_chars, link_tags = [0] * size, [0] * size, [0] * size, [0] * size
-        in_link = [False] * size
-        for i in range(1, size):
-            in_link[i] = in_link[self.parents[i]] or self.tags[i] == "a"
         for node, text in self.pieces:
             length = len(text.strip())
             chars[node] += length
-            link_chars[node] += length * in_link[node]
+            link_chars[node] += length * self.in_link[node]
         for i in range(size - 1, 0, -1):
             parent = self.parents[i]
             chars[parent] += chars[i]
@@ -159,7 +198,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Every element gets its characters per tag, adjusted for links. The element whose children's
     densities add up to the most leads to the article. Menus, adverts, forms, notices, comments and the
-    like are left out; everything else in the article stays, in page order, with one space between
+    like are left out, unless they are laid around the article; everything else in the article stays, in page order, with one space between
     words. Null and empty pages give an empty text. One row per input row.
     """
 

@@ -79,6 +79,20 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 <footer>&copy; us</footer></body></html>"""
 
 
+def test_wrappers_named_like_boilerplate_keep_the_article():
+    story = "<p>The first paragraph of a story, long enough to read.</p><p>And then a second one that ends it.</p>"
+    text = " ".join(re.sub("<[^>]*>", " ", story).split())
+    side = '<div class="sidebar"><p>Other things to read</p></div>'
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<form action="/">', "</form>"),
+                       ('<div class="post with-comments"><div id="no-sidebar">', "</div></div>")):
+        for inner in (story, f"<article>{story}</article>", f"<main>{story}</main>"):
+            assert main_text(f"<body><nav>Menu</nav>{start}{inner}{side}{end}<footer>us</footer></body>") == text
+    notice = '<div class="cookie-notice"><p>' + "We use cookies and more cookies. " * 6 + "</p></div>"
+    thread = '<div id="comments"><p>' + "A reader has much to say. " * 60 + "</p></div>"
+    assert main_text(f"<body>{notice}<div>{story}</div>{thread}</body>") == text
+    assert main_text(f'<body>{notice}<div class="has-sidebar">{story}{thread}</div></body>') == text
+
+
 def test_main_text_of_a_page(spark):
     assert main_text(PAGE) == "Big & new First bolder text goes on. Second one."
     assert main_text(PAGE.replace("article", "div")) == main_text(PAGE)
