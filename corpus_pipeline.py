@@ -12,9 +12,18 @@ from revlens.operators.lookup import small_side
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """`docs` but for the given doc_ids; rows with a null id stay."""
-    return docs.join(small_side(stored(ids, "dropped-ids"), MAX_BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a key for each row, since a doc_id can be null or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `keyed` but for the given keys, without the key column."""
+    return keyed.join(small_side(stored(keys, "dropped-rows"), MAX_BROADCAST_ROWS), "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,15 +39,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    """Keep one row of each near-duplicate group: the one with the smallest id, null ids last."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    groups = stored(groups.join(keyed.select("row_key", "doc_id"), "row_key"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
+    return _without(keyed, groups.select("row_key").join(first, "row_key", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    report = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, report.where("contaminated").select("doc_id"))
+    keyed = _keyed(docs)
+    report = decontamination.contamination(_by_key(keyed), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(keyed, report.where("contaminated").select(F.col("doc_id").alias("row_key")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

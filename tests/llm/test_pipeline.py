@@ -14,3 +14,14 @@ def test_each_stage_reads_and_narrows_the_last(spark, sf001):
         assert 0.5 * count < docs.count() <= count, name
     mixed = corpus_pipeline.run(spark, sf001)
     assert mixed.columns == [*columns, "copies"] and mixed.where("copies not between 1 and 3").count() == 0
+
+
+def test_rows_with_null_or_repeated_ids_are_dropped_one_by_one(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").where("text is not null").orderBy("item_id").first().text
+    other = "a text about rivers and stones that stands in no benchmark at all"
+    rows = [(7, other), (7, other), (None, other), (None, item), (8, item), (8, "quite another text under the same id"), (None, "one more of its own")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts = lambda stage: sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, sf001).collect())
+    single = [(0, "one more of its own"), (7, other), (8, "quite another text under the same id")]
+    assert texts(corpus_pipeline.drop_near_duplicates) == sorted([*single, (8, item)])
+    assert texts(corpus_pipeline.drop_contaminated) == sorted([*single, (7, other), (0, other)])
