@@ -31,7 +31,7 @@ def _segments(length: int, max_edits: int) -> list[tuple[int, int]]:
 
 @lru_cache(maxsize=1 << 16)
 def _places(size: int, max_edits: int) -> tuple[tuple[int, int, int], ...]:
-    """(start, end, hash seed) of the parts of a line of `size` bytes that stand for it in the index."""
+    """(start, end, hash seed) of the parts of a line of `size` characters that stand for it in the index."""
     places = set()
     for shorter in range(max_edits + 1):
         length = size - shorter
@@ -42,6 +42,11 @@ def _places(size: int, max_edits: int) -> tuple[tuple[int, int, int], ...]:
     return tuple(sorted(places))
 
 
+def _characters(line: bytes) -> str:
+    """A UTF-8 line as text; each byte that is not UTF-8 counts as a character of its own."""
+    return line.decode("utf-8", "surrogateescape")
+
+
 def segment_keys(line: bytes, max_edits: int = MAX_EDITS) -> list[int]:
     """Hashes under which a line meets every line within `max_edits` edits.
 
@@ -52,10 +57,13 @@ def segment_keys(line: bytes, max_edits: int = MAX_EDITS) -> list[int]:
     before it and max_edits - i after it can account for the shift.
     """
     digest = xxhash.xxh64_intdigest
-    return [digest(line[a:b], seed) - (1 << 63) for a, b, seed in _places(len(line), max_edits)]
+    if line.isascii():
+        return [digest(line[a:b], seed) - (1 << 63) for a, b, seed in _places(len(line), max_edits)]
+    text = _characters(line)
+    return [digest(text[a:b].encode("utf-8", "surrogateescape"), seed) - (1 << 63) for a, b, seed in _places(len(text), max_edits)]
 
 
-def _common(a: bytes, b: bytes) -> int:
+def _common(a: bytes | str, b: bytes | str) -> int:
     """Length of the common prefix, by halving."""
     low, high = 0, min(len(a), len(b))
     while low < high:
@@ -64,8 +72,8 @@ def _common(a: bytes, b: bytes) -> int:
     return low
 
 
-def within_edits(a: bytes, b: bytes, max_edits: int) -> bool:
-    """Whether the edit distance is at most `max_edits`.
+def within_edits(a: bytes | str, b: bytes | str, max_edits: int) -> bool:
+    """Whether the edit distance is at most `max_edits`, in characters for two texts.
 
     Only the diagonals within `max_edits` of the main one can matter. reached[e]
     holds them as bits: diagonal d is set when the text read so far is within e edits of
@@ -78,7 +86,7 @@ def within_edits(a: bytes, b: bytes, max_edits: int) -> bool:
     same = _common(a[::-1], b[::-1])
     a, b = a[:len(a) - same], b[:len(b) - same]
     band = (1 << (2 * max_edits + 1)) - 1
-    places: dict[int, int] = {}
+    places: dict[int | str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << (i + max_edits)
     reached = [((1 << (e + 1)) - 1) << max_edits & band for e in range(max_edits + 1)]
@@ -97,10 +105,14 @@ def within_edits(a: bytes, b: bytes, max_edits: int) -> bool:
 
 def _spanning_links(ids: list[int], lines: list[bytes], max_edits: int) -> Iterator[tuple[int, int]]:
     """Links that connect all lines joined by chains of at most `max_edits` edits each."""
-    # An edit changes the byte counts by two at most.
-    counts = np.zeros((len(lines), 64), np.int16)
-    for i, line in enumerate(lines):
-        counts[i] = np.bincount(np.frombuffer(line, np.uint8) % 64, minlength=64)
+    # An edit changes the character counts by two at most.
+    counts, kind = np.zeros((len(lines), 64), np.int32), np.uint8
+    codes = lines
+    if not all(line.isascii() for line in lines):
+        lines = [_characters(line) for line in lines]
+        codes, kind = [line.encode("utf-32-le", "surrogatepass") for line in lines], np.dtype("<u4")
+    for i, code in enumerate(codes):
+        counts[i] = np.bincount(np.frombuffer(code, kind) % 64, minlength=64)
     left = np.arange(len(lines))
     while len(left):
         frontier, left = [left[0]], left[1:]

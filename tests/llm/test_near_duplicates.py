@@ -125,6 +125,25 @@ def test_lines_kept_equal_brute_force(spark, max_bucket):
     assert found == expected
 
 
+def test_edits_are_counted_in_characters(spark):
+    chinese, accents = "河边的石头和云朵下面有一把椅子还有一盏灯和七个苹果", "un été passé près de la rivière"
+    docs = [(1, chinese), (2, f"{chinese[:9]}新{chinese[9:-1]}"), (3, accents), (4, accents.replace("é", "e", 2)), (5, accents.replace("é", "e"))]
+    found = {r.doc_id: r.text for r in lines.deduplicate_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert found == {1: chinese, 2: "", 3: accents, 4: "", 5: ""}
+    rng = random.Random(7)
+    for _ in range(2000):
+        a = "".join(rng.choice("aé河😀") for _ in range(rng.randint(3, 14)))
+        b = list(a)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randint(0, len(b))
+            b[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "é", "河"])
+        b = "".join(b)
+        near = edit_distance(a, b) <= 2
+        assert lines.within_edits(a, b, 2) == near
+        if near and len(b) > 2:
+            assert set(lines.segment_keys(a.encode())) & set(lines.segment_keys(b.encode()))
+
+
 def test_lines_of_odd_rows(spark):
     long = "a line that is long enough to count"
     rows = [(1, long, "x", "y"), (1, long, "x", "y"), (2, f"{long}\n{long}!", None, None), (None, long, None, None), (4, None, None, None), (5, "", None, None)]
