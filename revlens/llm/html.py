@@ -20,6 +20,11 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that only name a layout. Inside an article a compound name such as `comment-list` marks an element
+# when it has no other words beside these and the ones above: `notice-period` belongs to the article.
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box container content form group inner item items left links list outer panel post posts right row "
+    "section slot thread title top unit wrap wrapper".split())
 COMMENT_WORDS = frozenset("comment comments disqus".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -115,8 +120,11 @@ class _Page:
             if name not in INLINE_TAGS and name != "p":
                 break
         parent = open_[-1]
-        words = {w for m in _NAMES.finditer(attributes) for w in _NAME_WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+        names = [_NAME_WORD.findall(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
         inside = any(self.tags[i] in ARTICLE_TAGS for i in open_)
+        if inside:
+            names = [name for name in names if BOILERPLATE_WORDS.union(LAYOUT_WORDS).issuperset(name)]
+        words = {word for name in names for word in name}
         header = not inside and (tag == "header" or "header" in words or "masthead" in words)
         marked = tag not in ("html", "body") and tag not in ARTICLE_TAGS and (header or bool(words & BOILERPLATE_WORDS))
         if marked or tag == "form":

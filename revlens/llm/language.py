@@ -68,6 +68,10 @@ class LanguageModel:
         return _softmax(total / len(grams) / self.temperature)
 
 
+# Every text is undetermined where no labelled text is at hand.
+NO_LANGUAGES = LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -126,7 +130,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every whole text.
 
     Returns doc_id, lang_pred (the likeliest learned language; `und` for a text that
-    is null or has no letter), score (its calibrated probability; 0 for `und`) and
+    is null or has no letter, or if the model knows no language), score (its calibrated probability; 0 for `und`) and
     rejected (true below the model's threshold). One row per input row.
     """
 
@@ -134,7 +138,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             names, scores = [], []
             for text in batch.column(1):
-                grams = subwords(text.as_py())
+                grams = subwords(text.as_py()) if model.languages else ()
                 chances = model.probabilities(grams) if len(grams) else np.zeros(1)
                 names.append(model.languages[int(chances.argmax())] if len(grams) else UNDETERMINED)
                 scores.append(float(chances.max()))
@@ -148,8 +152,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Languages of the whole documents table, learned from four fifths of its labelled rows."""
+    """Languages of the whole documents table, learned from four fifths of its labelled rows; `und` if there are none."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     held_out = F.coalesce(id_bucket(F.col("doc_id"), 5) == 0, F.lit(False))
-    model = train(labelled_sample(docs.where(~held_out), "lang", SAMPLE_PER_LANGUAGE, MAX_SAMPLE_CHARS))
+    examples = labelled_sample(docs.where(~held_out), "lang", SAMPLE_PER_LANGUAGE, MAX_SAMPLE_CHARS)
+    model = train(examples) if examples else NO_LANGUAGES
     return identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

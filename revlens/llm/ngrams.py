@@ -26,7 +26,9 @@ LEAF_POINTS = 16
 FANOUT = 8
 # Points of one box that a task searches at once; more are dealt to several pieces.
 MAX_POINTS = 4096
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
+# Documents whose sets a task holds at once.
+SLICE_ROWS = 1000
 # Bytes of text that are split into words at once.
 TEXT_CHUNK = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -146,7 +148,7 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, node, n, tokens, boxes) of every row; equal sets have the same node, a text without words has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
             sets = [shingle_set(text.as_py(), width) for text in batch.column(1)]
             nodes = [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -181,8 +183,7 @@ def _linked(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
 def _candidates(members: DataFrame, tokens: DataFrame, percent: int, max_points: int) -> DataFrame:
     """Pairs (u, v) that share a box, are not connected yet and pass the bound of the count vectors.
 
-    `members` has box, node, component and main (the component of the box's first node). Two
-    members of the main component need no search. The others are searched for in the tree of all members. Both sides
+    `members` has box, node, component and main. Two members of the main component need no search. The others are searched for in the tree of all members. Both sides
     are dealt to pieces of at most about `max_points`, so that a box of any size is bounded work for each task.
     """
 
@@ -222,25 +223,42 @@ def _candidates(members: DataFrame, tokens: DataFrame, percent: int, max_points:
     return pieces.select("points").mapInArrow(search, "u bigint, v bigint").distinct()
 
 
+def _open_boxes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(box, node, component, hub, main) of the boxes whose nodes the links do not connect yet.
+
+    The hub is the node of the box with the most links, and main its component.
+    """
+    groups = stored(connected_components(links), "link-groups")
+    degrees = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    known = small_side(stored(groups.join(degrees, "node"), "node-degrees"), MAX_BROADCAST_ROWS)
+    members = members.select("box", "node").join(known, "node", "left").select(
+        "box", "node", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree"))
+    boxes_ = members.groupBy("box").agg(F.max(F.struct("degree", "node", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
+    boxes_ = boxes_.where("low <> high").select("box", F.col("hub.node").alias("hub"), F.col("hub.component").alias("main"))
+    return stored(members.drop("degree").join(small_side(stored(boxes_, "box-hubs"), MAX_BROADCAST_ROWS), "box"), "open-boxes")
+
+
 def set_links(sets: DataFrame, percent: int = MIN_PERCENT, max_points: int = MAX_POINTS) -> DataFrame:
     """Links (u, v) that connect the same nodes as all linked pairs do.
 
-    Every set is first compared with the first set of each of its boxes only. That connects groups of near
-    copies without listing their pairs. What is left are boxes with several components, which the tree searches.
+    Every set is first compared with one set of each of its boxes only, then with the one that has the most links.
+    That connects groups of near copies without listing their pairs. What is left are boxes with several
+    components, which the tree searches.
     """
     entries = sets.select(F.explode("boxes").alias("box"), "node")
-    shared = entries.groupBy("box").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    shared = stored(shared.select("box", "first"), "shared-boxes")
+    shared = entries.groupBy("box").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
+    shared = stored(shared.select("box", "hub"), "shared-boxes")
     members = stored(entries.join(small_side(shared, MAX_BROADCAST_ROWS), "box").distinct(), "box-members")
     tokens = _tokens_of(sets, members)
 
-    stars = members.where("node <> first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
-    links = stored(_linked(stars, tokens, percent), "star-links")
-    groups = stored(connected_components(links), "star-groups")
-    named = small_side(groups, MAX_BROADCAST_ROWS)
-    members = members.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = named.withColumnsRenamed({"node": "first", "component": "main"})
-    members = members.join(named, "first", "left").withColumn("main", F.coalesce("main", "first"))
+    def to_hubs(rows: DataFrame) -> DataFrame:
+        pairs = rows.where("node <> hub").select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v"))
+        return stored(_linked(pairs.distinct(), tokens, percent), "hub-links")
+
+    links = to_hubs(members)
+    members = _open_boxes(members, links)
+    links = links.union(to_hubs(members.where("component <> main")))
+    members = _open_boxes(members, links)
     return links.union(_linked(_candidates(members, tokens, percent, max_points), tokens, percent))
 
 

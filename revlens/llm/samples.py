@@ -24,5 +24,7 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, max_chars: int)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     drawn = top_k_per_group(usable.select("doc_id", label), [label], order, per_label, shard_by=["doc_id"])
     chosen = F.broadcast(drawn.select("doc_id").distinct())
-    rows = usable.join(chosen, "doc_id", "left_semi").select("doc_id", "text", label).collect()
+    rows = usable.join(chosen, "doc_id", "left_semi").select("doc_id", "text", label)
+    # Rows that share an id are drawn together, so the bound is applied to them once more.
+    rows = top_k_per_group(rows, [label], [*order, F.col("text")], per_label, shard_by=["doc_id", "text"]).collect()
     return [(r["text"], r[label]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"], str(r[label])))]

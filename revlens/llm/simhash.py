@@ -96,6 +96,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, max_bucket: i
     nodes = prints.select("fingerprint").where("fingerprint is not null").distinct()
     rows = nodes.select(F.lit(0).cast("bigint").alias("mask"), "fingerprint")
     found, level = None, 0
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +107,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, max_bucket: i
 
     while True:
         masks = F.array(*[F.lit(_signed(m)).cast("bigint") for m in covering_masks(max_bits, level)])
-        rows = rows.select(F.explode(F.transform(masks, lambda m: m.bitwiseOR(F.col("mask")))).alias("mask"), "fingerprint")
+        # Few small files hold the fingerprints: spread them, as each one becomes a row for every mask.
+        rows = rows.repartition(partitions).select(F.explode(F.transform(masks, lambda m: m.bitwiseOR(F.col("mask")))).alias("mask"), "fingerprint")
         rows = (rows.distinct() if level else rows).withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = stored(
             rows.groupBy("mask", "key").agg(F.count("*").alias("n"), F.min("fingerprint").alias("u"),

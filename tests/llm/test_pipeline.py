@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -25,3 +27,20 @@ def test_rows_with_null_or_repeated_ids_are_dropped_one_by_one(spark, sf001):
     single = [(0, "one more of its own"), (7, other), (8, "quite another text under the same id")]
     assert texts(corpus_pipeline.drop_near_duplicates) == sorted([*single, (8, item)])
     assert texts(corpus_pipeline.drop_contaminated) == sorted([*single, (7, other), (0, other)])
+
+
+def test_stages_keep_columns_with_clashing_names(spark, sf001):
+    names = ("id", "classes", "row_key", "row", "key", "component_id", "size", "score")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
+    docs = docs.select("*", *[F.concat(F.lit(f"{n} of "), F.col("doc_id").cast("string")).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, sf001)
+        assert found.columns == docs.columns + ["copies"] * (name == "mixing sources"), name
+        rows = found.collect()
+        assert rows and all(r[n] == f"{n} of {r.doc_id}" for r in rows for n in names), name
+
+
+def test_mixing_takes_the_target_when_ids_are_null_or_repeated(spark, sf001):
+    rows = [(None if i % 2 else 5, "one two three four five six seven eight nine ten", "web", 1) for i in range(100)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string, copies int"), sf001)
+    assert mixed.columns == ["doc_id", "text", "source", "copies"] and mixed.agg(F.sum("copies")).first()[0] == 100

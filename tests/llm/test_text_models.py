@@ -10,6 +10,7 @@ import pytest
 
 from revlens.llm import language, quality, toxicity
 from revlens.llm.html import extract, main_text
+from revlens.llm.samples import labelled_sample
 
 WORDS = {"en": "the house of and that with water is good for many people".split(),
          "de": "das haus und der mit wasser ist gut für viele menschen nicht".split()}
@@ -100,3 +101,24 @@ def test_main_text_of_a_page(spark):
     found = extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert [(r.page_id, r.text) for r in found[1:5]] == [(2, ""), (3, ""), (4, "just text < 5"), (5, "")]
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_article_text_stays_when_a_name_only_mentions_boilerplate():
+    kept = '<p class="notice-period">The notice period is one month.</p><section id="search-results">What the search found.</section>'
+    gone = '<div class="comment-list">So true!</div><p class="notice">Read our terms.</p><div id="related-posts">More</div>'
+    for tag in ("main", "article"):
+        page = f"<body><{tag}><p>A contract ends when both sides say so.</p>{kept}{gone}</{tag}></body>"
+        assert main_text(page) == "A contract ends when both sides say so. The notice period is one month. What the search found."
+
+
+def test_samples_stay_within_their_bound_when_ids_repeat(spark):
+    rows = [(1, f"text {i}", "en") for i in range(900)] + [(i, "texte", "fr") for i in range(2, 6)]
+    drawn = labelled_sample(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "lang", 20, 100)
+    assert Counter(lang for _, lang in drawn) == {"en": 20, "fr": 4}
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    found = language.identify(docs, language.NO_LANGUAGES).collect()
+    assert [(r.lang_pred, r.score, r.rejected) for r in found] == [("und", 0.0, True)] * 2
+    assert language.identify(docs.limit(0), language.NO_LANGUAGES).collect() == []
