@@ -13,17 +13,17 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """`docs` with a key for each row, since a doc_id can be null or repeated."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    """(row_key, row): each row as a struct, so that no column name clashes, with a key of its own, since a doc_id can be null or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), "keyed")
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
-    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+    return keyed.select(F.col("row_key").alias("doc_id"), "row.text")
 
 
 def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `keyed` but for the given keys, without the key column."""
-    return keyed.join(small_side(stored(keys, "dropped-rows"), MAX_BROADCAST_ROWS), "row_key", "left_anti").drop("row_key")
+    """The rows of `keyed` but for the given keys."""
+    return keyed.join(small_side(stored(keys, "dropped-rows"), MAX_BROADCAST_ROWS), "row_key", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +33,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave one line of each class of nearly equal lines; documents stay, even when emptied."""
-    carried = [c for c in docs.columns if c not in ("doc_id", "text")]
-    kept = lines.deduplicate_lines(docs, carried=carried)
-    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    kept = lines.deduplicate_lines(rows, carried=["row"])
+    return kept.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed = _keyed(docs)
     groups = simhash.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    groups = stored(groups.join(keyed.select("row_key", "doc_id"), "row_key"), "groups")
+    groups = stored(groups.join(keyed.select("row_key", "row.doc_id"), "row_key"), "groups")
     first = groups.groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
     return _without(keyed, groups.select("row_key").join(first, "row_key", "left_anti"))
 
@@ -56,10 +57,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's share of the mix: the documents taken, with their number of copies."""
-    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    copies = copies.withColumnRenamed("doc_id", "id")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id"))).select(*docs.columns, "copies")
+    """Take each source's share of the mix: the documents taken, with their number in the last column, `copies`.
+
+    Reruns agree. Rows that have no doc_id of their own are told apart by their order in the files.
+    """
+    keyed = _keyed(docs).select("row_key", "row.doc_id", "row")
+    unclear = stored(keyed.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("id")), "unclear-ids")
+    keyed = keyed.join(small_side(unclear.withColumn("unclear", F.lit(True)), MAX_BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    key = F.when(F.col("unclear"), F.xxhash64("row_key", F.lit("row"))).otherwise(F.col("doc_id"))
+    keyed = keyed.select(key.alias("key"), "row")
+    taken = mixing.mix(keyed.select(F.col("key").alias("doc_id"), "row.source", "row.text")).where("copies > 0")
+    joined = keyed.join(taken.select(F.col("doc_id").alias("key"), "copies"), "key")
+    return joined.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copies"], "copies")
 
 
 STAGES = [
