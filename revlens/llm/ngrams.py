@@ -223,27 +223,12 @@ def _candidates(members: DataFrame, tokens: DataFrame, percent: int, max_points:
     return pieces.select("points").mapInArrow(search, "u bigint, v bigint").distinct()
 
 
-def _open_boxes(members: DataFrame, links: DataFrame) -> DataFrame:
-    """(box, node, component, hub, main) of the boxes whose nodes the links do not connect yet.
-
-    The hub is the node of the box with the most links, and main its component.
-    """
-    groups = stored(connected_components(links), "link-groups")
-    degrees = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    known = small_side(stored(groups.join(degrees, "node"), "node-degrees"), MAX_BROADCAST_ROWS)
-    members = members.select("box", "node").join(known, "node", "left").select(
-        "box", "node", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree"))
-    boxes_ = members.groupBy("box").agg(F.max(F.struct("degree", "node", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-    boxes_ = boxes_.where("low <> high").select("box", F.col("hub.node").alias("hub"), F.col("hub.component").alias("main"))
-    return stored(members.drop("degree").join(small_side(stored(boxes_, "box-hubs"), MAX_BROADCAST_ROWS), "box"), "open-boxes")
-
-
 def set_links(sets: DataFrame, percent: int = MIN_PERCENT, max_points: int = MAX_POINTS) -> DataFrame:
     """Links (u, v) that connect the same nodes as all linked pairs do.
 
-    Every set is first compared with one set of each of its boxes only, then with the one that has the most links.
-    That connects groups of near copies without listing their pairs. What is left are boxes with several
-    components, which the tree searches.
+    Every set is first compared with one set of each of its boxes only, the hub: once with the first set, then with
+    the one that has the most links. That connects groups of near copies without listing their pairs. What is
+    left are boxes with several components, which the tree searches.
     """
     entries = sets.select(F.explode("boxes").alias("box"), "node")
     shared = entries.groupBy("box").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
@@ -256,9 +241,16 @@ def set_links(sets: DataFrame, percent: int = MIN_PERCENT, max_points: int = MAX
         return stored(_linked(pairs.distinct(), tokens, percent), "hub-links")
 
     links = to_hubs(members)
-    members = _open_boxes(members, links)
-    links = links.union(to_hubs(members.where("component <> main")))
-    members = _open_boxes(members, links)
+    degrees = stored(links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+    hubs = members.join(small_side(degrees, MAX_BROADCAST_ROWS), "node").groupBy("box").agg(F.max_by("node", F.struct("degree", "node")).alias("central"))
+    members = members.join(small_side(stored(hubs, "box-hubs"), MAX_BROADCAST_ROWS), "box", "left")
+    links = links.union(to_hubs(members.where("central <> hub").select("node", F.col("central").alias("hub")))).distinct()
+    members = members.select("box", "node", F.coalesce("central", "hub").alias("hub"))
+
+    groups = small_side(stored(connected_components(links), "link-groups"), MAX_BROADCAST_ROWS)
+    members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = members.join(groups.withColumnsRenamed({"node": "hub", "component": "main"}), "hub", "left")
+    members = members.withColumn("main", F.coalesce("main", "hub"))
     return links.union(_linked(_candidates(members, tokens, percent, max_points), tokens, percent))
 
 
