@@ -84,20 +84,20 @@ def read_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir)
 
 
-def score_reviews_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Margin and prediction of every review row under the saved model."""
+def score_reviews_with_saved_model(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
+    """Margin and prediction of every review row under the saved model, or under `model` (term, weight) if given."""
     rows = table(spark, tables_dir, "reviews").select("review_id", "text")
-    return score_rows(rows, _model(spark, tables_dir))
+    return score_rows(rows, _model(spark, tables_dir) if model is None else model)
 
 
-def _scored_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _scored_corpus(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
     rows = review_corpus(spark, tables_dir).withColumn("label", sentiment_label(F.col("stars")))
-    return score_rows(rows, _model(spark, tables_dir), carry=("review_id", "split", "label"))
+    return score_rows(rows, _model(spark, tables_dir) if model is None else model, carry=("review_id", "split", "label"))
 
 
-def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation confusion counts, error, precision, recall and F1 of the saved model."""
-    return metrics.classification_metrics(_scored_corpus(spark, tables_dir).where(F.col("split") == "validate"))
+def evaluate_saved_model(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
+    """Validation confusion counts, error, precision, recall and F1 of the saved model, or of `model` if given."""
+    return metrics.classification_metrics(_scored_corpus(spark, tables_dir, model).where(F.col("split") == "validate"))
 
 
 def error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

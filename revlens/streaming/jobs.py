@@ -20,6 +20,7 @@ from revlens import settings
 from revlens.functions.labels import sentiment_label
 from revlens.functions.text import alpha_words
 from revlens.operators import aspects, corpus, metrics
+from revlens.plans.ratings import rating_shifts
 from revlens.session import stable_path
 from revlens.sources import json_lines, stores
 from revlens.sources.tables import stream_table, table
@@ -98,6 +99,24 @@ def streaming_latest_reviews(spark: SparkSession, tables_dir: str, source_dir: s
     return read_current(spark, out)
 
 
+def rating_shift_alerts(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Alerts about businesses whose ratings have turned, kept up to date while reviews arrive.
+
+    Each batch is merged into a table of current reviews, and the alerts are published anew from
+    it. Late or edited reviews so move or withdraw an alert, and a repeated batch changes nothing.
+    """
+    source_dir = source_dir or tables_dir
+    checkpoint, out = _paths(spark, "rating_shifts", tables_dir, source_dir)
+    reviews = stream_table(spark, source_dir, "reviews", REVIEWS_SCHEMA, max_files)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        publish(rating_shifts(merge_latest(batch.sparkSession, f"{out}/reviews", batch)), f"{out}/alerts")
+
+    _run(reviews.writeStream.foreachBatch(update), checkpoint)
+    return read_current(spark, f"{out}/alerts")
+
+
 def streaming_prepare_corpus(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """Validate arriving review lines, keep restaurant reviews with their split, append by split."""
