@@ -110,9 +110,9 @@ def top_plain_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_
 
 
 def plain_contrast_terms(spark: SparkSession, tables_dir: str, k: int = settings.TOP_TERMS,
-                         count: int = settings.DISTINCTIVE_TERMS) -> DataFrame:
+                         count: int = settings.DISTINCTIVE_TERMS, **corpus) -> DataFrame:
     """Plain words frequent in one label and not the other: (label, rank, term, n)."""
-    return terms.distinctive_terms(top_plain_terms(spark, tables_dir, k), count)
+    return terms.distinctive_terms(top_plain_terms(spark, tables_dir, k, **corpus), count)
 
 
 def tagged_term_counts(spark: SparkSession, tables_dir: str, **corpus) -> DataFrame:
