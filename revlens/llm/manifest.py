@@ -163,8 +163,9 @@ def build(docs: DataFrame) -> Manifest:
         languages = languages.join(_node_paths(_with_paths(levels)), F.col("tree") == F.col("place"))
     else:
         languages = languages.withColumn("node_path", _no_path())
-    root = root.select(F.col("digest").alias("root"))
-    languages = languages.join(F.broadcast(root)).select("lang", "tree", "subroot", "root", F.col("node_path").alias("language_path"))
+    top = root.first()
+    languages = languages.select("lang", "tree", "subroot", F.lit(top["digest"] if top else None).cast("string").alias("root"),
+                                 F.col("node_path").alias("language_path"))
     return Manifest(stored(languages, "language-roots"), words, runs)
 
 
