@@ -28,10 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before, now = None, _state(edges)
     while now != before:
         both = edges.union(edges.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        # Read from files, each join is a plain one of two tables: Spark splits the centre of a large group over tasks.
+        lowest = stored(both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low")), "lowest")
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        large = large.where("u <> v").distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        large = stored(large.where("u <> v").distinct(), "larger")
+        lowest = stored(large.groupBy("u").agg(F.min("v").alias("low")), "lowest")
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = stored(small.union(lowest).where("u <> v").distinct(), "edges")
         before, now = now, _state(edges)

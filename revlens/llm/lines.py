@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,11 @@ from revlens.llm.store import stored
 from revlens.operators.lookup import small_side
 
 MAX_EDITS = 2
-# In shorter lines two edits can make another word; they are classed only with equal ones.
-MIN_LINE_CHARS = 20
-# Distinct lines with a common segment that one task compares; more are compared in blocks.
+# A line may differ by one edit for so many characters: in short lines an edit can make another word.
+CHARS_PER_EDIT = 10
+# Distinct lines with a common segment that one task compares; more are told apart by further segments.
 MAX_BUCKET = 4096
+MAX_SPLITS = 3
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -29,16 +30,25 @@ def _segments(length: int, max_edits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
+def allowed_edits(length: int, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> int:
+    """Edits by which a line may differ from a shorter one of `length` characters."""
+    return min(max_edits, length // chars_per_edit) if chars_per_edit else max_edits
+
+
 @lru_cache(maxsize=1 << 16)
-def _places(size: int, max_edits: int) -> tuple[tuple[int, int, int], ...]:
-    """(start, end, hash seed) of the parts of a line of `size` characters that stand for it in the index."""
+def _places(size: int, max_edits: int, chars_per_edit: int) -> tuple[tuple[int, int, int, bool], ...]:
+    """(start, end, hash seed, own) of the parts of a line of `size` characters that stand for it in the index.
+
+    `own` marks the segments of the line itself; the others are places for those of a line of its length or shorter.
+    """
     places = set()
-    for shorter in range(max_edits + 1):
+    for shorter in range(min(max_edits, size) + 1):
         length = size - shorter
-        for i, (start, width) in enumerate(_segments(length, max_edits)):
+        edits = allowed_edits(length, max_edits, chars_per_edit)
+        for i, (start, width) in enumerate(_segments(length, edits) if edits else ()):
             for shift in range(-i, i + 1):
-                if abs(shorter - shift) <= max_edits - i and 0 <= start + shift <= size - width:
-                    places.add((start + shift, start + shift + width, length * (max_edits + 1) + i))
+                if abs(shorter - shift) <= edits - i and 0 <= start + shift <= size - width:
+                    places.add((start + shift, start + shift + width, length * (max_edits + 1) + i, not (shorter or shift)))
     return tuple(sorted(places))
 
 
@@ -47,20 +57,29 @@ def _characters(line: bytes) -> str:
     return line.decode("utf-8", "surrogateescape")
 
 
-def segment_keys(line: bytes, max_edits: int = MAX_EDITS) -> list[int]:
-    """Hashes under which a line meets every line within `max_edits` edits.
+def segment_keys(line: bytes, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT, within: int = 0) -> list[int]:
+    """Hashes under which a line meets every line within the edits allowed.
 
-    Split the shorter of two such lines into max_edits + 1 segments: one of them stands
+    Split the shorter of two such lines into one segment more than there are edits: one of them stands
     unchanged in the other line, close to its old place. A line has a key for each
     segment of its own, and for each place where a segment of a line up to `max_edits`
     shorter could stand. A segment with i others before it is only looked for where i edits
-    before it and max_edits - i after it can account for the shift.
+    before it and the remaining ones after it can account for the shift. The lowest bit of a key is set for the line's
+    own segments; lines meet when the other bits agree. `within` is the bucket that the keys divide further.
     """
-    digest = xxhash.xxh64_intdigest
-    if line.isascii():
-        return [digest(line[a:b], seed) - (1 << 63) for a, b, seed in _places(len(line), max_edits)]
+    digest, coded = xxhash.xxh64_intdigest, line.isascii()
+    text = line if coded else _characters(line)
+    keys = []
+    for a, b, seed, own in _places(len(text), max_edits, chars_per_edit):
+        part = text[a:b] if coded else text[a:b].encode("utf-8", "surrogateescape")
+        keys.append((digest(part, seed + within & (1 << 64) - 1) | 1) - (not own) - (1 << 63))
+    return keys
+
+
+def _remainders(line: bytes, max_edits: int, chars_per_edit: int) -> list[bytes]:
+    """What is left of a line without the segment of each of its keys."""
     text = _characters(line)
-    return [digest(text[a:b].encode("utf-8", "surrogateescape"), seed) - (1 << 63) for a, b, seed in _places(len(text), max_edits)]
+    return [(text[:a] + text[b:]).encode("utf-8", "surrogateescape") for a, b, *_ in _places(len(text), max_edits, chars_per_edit)]
 
 
 def _common(a: bytes | str, b: bytes | str) -> int:
@@ -103,8 +122,8 @@ def within_edits(a: bytes | str, b: bytes | str, max_edits: int) -> bool:
     return bool(reached[-1] >> (len(a) - len(b) + max_edits) & 1)
 
 
-def _spanning_links(ids: list[int], lines: list[bytes], max_edits: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all lines joined by chains of at most `max_edits` edits each."""
+def _spanning_links(ids: list[int], lines: list[bytes], max_edits: int, chars_per_edit: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all lines joined by chains of steps within the allowed edits."""
     # An edit changes the character counts by two at most.
     counts, kind = np.zeros((len(lines), 64), np.int32), np.uint8
     codes = lines
@@ -119,37 +138,97 @@ def _spanning_links(ids: list[int], lines: list[bytes], max_edits: int) -> Itera
         while frontier and len(left):
             at = frontier.pop()
             close = np.flatnonzero(np.abs(counts[left] - counts[at]).sum(axis=1) <= 2 * max_edits)
-            near = [k for k in close if within_edits(lines[at], lines[left[k]], max_edits)]
+            near = [k for k in close if within_edits(lines[at], lines[left[k]], allowed_edits(
+                min(len(lines[at]), len(lines[left[k]])), max_edits, chars_per_edit))]
             yield from ((ids[at], ids[left[k]]) for k in near)
             frontier += [left[k] for k in near]
             left = np.delete(left, near)
 
 
-def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Links (u, v) between the hashes of distinct lines that chains of `max_edits` edits join.
+def _entries(keyed: DataFrame) -> DataFrame:
+    """The bucket that each key stands for, and whether the line's own segment put it there."""
+    return keyed.withColumns({"own": F.col("key").bitwiseAND(1) == 1, "key": F.shiftright("key", 1)})
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """Buckets in which two lines can be a pair: different ones, one of them with its own segment."""
+    found = entries.groupBy("key").agg(F.min("line_hash").alias("u"), F.max("line_hash").alias("v"), F.bool_or("own").alias("own"))
+    return found.where("u <> v and own").select("key")
+
+
+def _split(members: DataFrame, large: DataFrame, texts: DataFrame, max_edits: int, max_bucket: int, chars_per_edit: int) -> DataFrame:
+    """The members, those of `large` buckets dealt to smaller ones that still bring every pair together.
+
+    Two lines that share a segment differ by as few edits in what is left of them. So the rest of each line is
+    split into segments again, and lines must share one of these too. Such a common opening costs a few rows a line,
+    not a comparison of all lines that have it. After MAX_SPLITS rounds a large bucket holds lines that agree in most of their text.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, line_hash, rest in zip(*(column.to_pylist() for column in batch.columns)):
+                keys = segment_keys(rest, max_edits, scale, key)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(keys, pa.int64()), pa.array([line_hash] * len(keys), pa.int64()),
+                    pa.array(_remainders(rest, max_edits, scale), pa.binary())], ["key", "line_hash", "rest"])
+
+    def divided(rows: DataFrame, scale: int) -> DataFrame:
+        return _entries(rows.mapInArrow(lambda batches: cut(batches, scale), "key bigint, line_hash bigint, rest binary"))
+
+    hot = small_side(large, MAX_BROADCAST_ROWS)
+    settled = [members.join(hot, "key", "left_anti")]
+    wanted = stored(members.join(hot, "key", "left_semi").select("line_hash").distinct(), "lines-to-split")
+    rows = texts.join(small_side(wanted, MAX_BROADCAST_ROWS), "line_hash", "left_semi")
+    rows = rows.select(F.lit(0).cast("bigint").alias("key"), "line_hash", F.col("line").cast("binary").alias("rest"))
+    rows = divided(rows, chars_per_edit).join(hot, "key", "left_semi").select("key", "line_hash", "rest")
+    for _ in range(MAX_SPLITS):
+        # What is left of a line is short, but may hold all the edits allowed to the whole one.
+        rows = stored(divided(rows, 0), "split-lines")
+        shared = stored(_shared(rows), "split-segments")
+        rows = stored(rows.join(small_side(shared, MAX_BROADCAST_ROWS), "key", "left_semi").select("key", "line_hash", "rest").distinct(), "split-members")
+        large = stored(_large(rows, max_bucket), "large-buckets")
+        hot = small_side(large.select("key"), MAX_BROADCAST_ROWS)
+        settled.append(rows.join(hot, "key", "left_anti").select("key", "line_hash"))
+        rows = rows.join(hot, "key", "left_semi")
+        if large.isEmpty():
+            break
+    settled.append(rows.select("key", "line_hash"))
+    return stored(reduce(DataFrame.unionByName, settled).distinct(), "members")
+
+
+def _large(members: DataFrame, max_bucket: int) -> DataFrame:
+    return members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > max_bucket)
+
+
+def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, max_bucket: int = MAX_BUCKET, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """Links (u, v) between the hashes of distinct lines that chains of allowed edits join.
 
     `lines` has columns line and line_hash. Only segment hashes move through the join;
-    texts are fetched for lines that share a segment with another one. A segment shared by
-    more than `max_bucket` distinct lines is dealt to blocks, each pair of blocks being
-    one bounded piece of work. No list of all pairs is made.
+    texts are fetched for lines that share a segment with another one. Where more than `max_bucket` distinct
+    lines share a segment, they must share further ones. Lines that agree in nearly everything can still be
+    more than that: they are dealt to blocks, each pair of blocks being one bounded piece of work.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [segment_keys(line, max_edits) for line in batch.column(1).to_pylist()]
+            keys = [segment_keys(line, max_edits, chars_per_edit) for line in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["line_hash", "keys"])
 
     indexed = lines.select("line_hash", F.col("line").cast("binary")).mapInArrow(index, "line_hash bigint, keys array<bigint>")
-    entries = stored(indexed, "segment-keys").select(F.explode("keys").alias("key"), "line_hash")
-    shared = stored(entries.groupBy("key").agg(F.min("line_hash").alias("u"), F.max("line_hash").alias("v")).where("u <> v").select("key"), "segments")
-    members = stored(entries.join(small_side(shared, MAX_BROADCAST_ROWS), "key", "left_semi").distinct(), "members")
+    entries = _entries(stored(indexed, "segment-keys").select(F.explode("keys").alias("key"), "line_hash"))
+    shared = small_side(stored(_shared(entries), "segments"), MAX_BROADCAST_ROWS)
+    members = stored(entries.join(shared, "key", "left_semi").select("key", "line_hash").distinct(), "members")
     wanted = members.select("line_hash").distinct()
     texts = lines.join(small_side(wanted, MAX_BROADCAST_ROWS), "line_hash", "left_semi").select("line_hash", "line")
     texts = stored(texts.dropDuplicates(["line_hash"]), "line-texts")
 
-    blocks = F.ceil(F.col("n") * 2 / max_bucket).cast("int")
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).select("key", F.when(F.col("n") > max_bucket, blocks).otherwise(1).alias("blocks"))
-    dealt = members.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("line_hash"), "blocks").cast("int"))
+    large = stored(_large(members, max_bucket), "large-buckets")
+    if not large.isEmpty():
+        members = _split(members, large.select("key"), texts, max_edits, max_bucket, chars_per_edit)
+        large = stored(_large(members, max_bucket), "large-buckets")
+    sizes = small_side(large.select("key", F.ceil(F.col("n") * 2 / max_bucket).cast("int").alias("blocks")), MAX_BROADCAST_ROWS)
+    dealt = members.join(sizes, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("line_hash"), "blocks").cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
         F.least(b, F.col("block")).alias("i"), F.greatest(b, F.col("block")).alias("j")))
     dealt = dealt.select("key", F.explode(pairs).alias("piece"), "line_hash").join(texts, "line_hash")
@@ -159,21 +238,22 @@ def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, max_bucket: int = M
         for batch in batches:
             for group in batch.column(0):
                 rows = group.as_py()
-                links = list(_spanning_links([r["line_hash"] for r in rows], [r["line"] for r in rows], max_edits))
+                links = list(_spanning_links([r["line_hash"] for r in rows], [r["line"] for r in rows], max_edits, chars_per_edit))
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["u", "v"])
 
     return groups.where(F.size("lines") > 1).select("lines").mapInArrow(link, "u bigint, v bigint").distinct()
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_LINE_CHARS,
+def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT,
                       max_bucket: int = MAX_BUCKET, carried: Sequence[str] = ()) -> DataFrame:
     """Keep one line of every class of equal and nearly equal lines.
 
-    Lines are classed together when chains of at most `max_edits` edits join them. The
+    Lines are classed together when chains of small steps join them: one edit for every `chars_per_edit`
+    characters of the shorter line, `max_edits` at most. So the shortest lines are classed with equal ones only. The
     line kept is the first one in the document with the smallest doc_id. Returns
     doc_id, text (without the other lines), n_lines, n_removed and classes (position,
     class and whether removed, of each line whose class has several members), then the `carried` columns; one row per input
-    row. Lines under `min_chars` characters are classed with equal lines only. Blank lines
+    row. Blank lines
     hold no text and stay, since they part paragraphs. A null text stays null with no lines. Rows that share
     a doc_id and their text do not count as copies of each other. Lines are told apart by 64-bit hashes.
     """
@@ -183,7 +263,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     lines = docs.select("doc_id", row.alias("row"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line"))
 
-    near = stored(connected_components(line_links(lines.where(F.length("line") >= min_chars), max_edits, max_bucket)), "line-classes")
+    near = stored(connected_components(line_links(lines, max_edits, max_bucket, chars_per_edit)), "line-classes")
     places = lines.groupBy("line_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     places = places.join(near.withColumnRenamed("node", "line_hash"), "line_hash", "left")
     places = stored(places.where("n > 1 or component is not null").select(

@@ -89,7 +89,8 @@ def remove_repeats(docs: DataFrame, run: int = RUN_SENTENCES, min_words: int = M
 
     found = stored(docs.mapInArrow(runs, "doc_id bigint, run bigint"), "runs")
     repeated = found.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("n"))
-    repeated = repeated.where("n > 1 and (first_id <> last_id or first_id is null)").select("run", "first_id")
+    # Read from files, this is a plain join of two tables: Spark splits a very common passage over tasks.
+    repeated = stored(repeated.where("n > 1 and (first_id <> last_id or first_id is null)").select("run", "first_id"), "repeated-runs")
     foreign = found.join(repeated, "run").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     foreign = foreign.groupBy(F.col("doc_id").alias("d")).agg(F.collect_set("run").alias("foreign"))
 

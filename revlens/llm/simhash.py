@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -19,23 +20,34 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Distinct fingerprints that one task compares; a larger bucket is split by further masks.
 MAX_BUCKET = 4096
+# Bytes of text that are split into words at once.
+BLOCK_BYTES = 1 << 20
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
-def text_fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
+def _word_blocks(text: bytes, size: int, width: int) -> Iterator[list[bytes]]:
+    """The words of a text from about `size` bytes at a time, after the last width - 1 words of the block before."""
+    at, before = 0, []
+    while at < len(text):
+        space = _SPACE.search(text, min(len(text), at + size))
+        end = space.start() if space else len(text)
+        words = before + text[at:end].lower().split()
+        yield words
+        at, before = end + 1, words[len(words) - min(len(words), width - 1):]
+
+
+def text_fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS, block_bytes: int = BLOCK_BYTES) -> int:
     """Bit j is set when more than half of the text's shingle hashes have bit j set; 0 without words."""
-    words = (text or b"").lower().split()
-    if not words:
-        return 0
-    joined, width = b" ".join(words), min(shingle_words, len(words))
-    ends = list(accumulate((len(w) + 1 for w in words), initial=0))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter(
-        (digest(joined[a:b - 1], HASH_SEED) for a, b in zip(ends, ends[width:])), np.uint64, len(words) - width + 1)
-    ones = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), 1 << 16):
-        block = hashes[at:at + (1 << 16)].astype("<u8").view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(block, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return sum(1 << int(j) for j in np.flatnonzero(2 * ones > len(hashes)))
+    digest, total, ones, words = xxhash.xxh64_intdigest, 0, np.zeros(64, np.int64), []
+    for words in _word_blocks(text or b"", block_bytes, shingle_words):
+        joined = b" ".join(words)
+        ends = list(accumulate((len(w) + 1 for w in words), initial=0))
+        hashes = np.array([digest(joined[a:b - 1], HASH_SEED) for a, b in zip(ends, ends[shingle_words:])], "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        total += len(hashes)
+    if not total:
+        return digest(b" ".join(words), HASH_SEED) if words else 0
+    return sum(1 << int(j) for j in np.flatnonzero(2 * ones > total))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -141,8 +153,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     groups = groups.withColumnRenamed("node", "fingerprint").join(first, "fingerprint")
     lowest = groups.groupBy("component").agg(F.min("first_id").alias("lowest"))
     joined = groups.join(lowest, "component").select("fingerprint", "lowest")
-    classes = first.join(joined, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "first_id").alias("component_id"))
+    # Read from files, the last join is a plain one of two tables: Spark splits a very common fingerprint over tasks.
+    classes = stored(first.join(joined, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("lowest", "first_id").alias("component_id")), "classes")
     return prints.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -29,6 +29,16 @@ def components(nodes, near):
     return label
 
 
+def buckets(line, *args):
+    return {(key >> 1, key & 1) for key in lines.segment_keys(line, *args)}
+
+
+def meet(a, b, *args):
+    """Whether two lines share a bucket that one of them enters with its own segment."""
+    a, b = buckets(a, *args), buckets(b, *args)
+    return any((key, 1 - own) in b or own and (key, own) in b for key, own in a)
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -97,7 +107,7 @@ def test_edit_check_and_segment_keys_agree_with_edit_distance():
         near = edit_distance(a, bytes(b)) <= limit
         assert lines.within_edits(a, bytes(b), limit) == near
         if near and min(len(a), len(b)) > limit:
-            assert set(lines.segment_keys(a, limit)) & set(lines.segment_keys(bytes(b), limit))
+            assert meet(a, bytes(b), limit, 0)
 
 
 @pytest.mark.parametrize("max_bucket", [4096, 4])
@@ -109,10 +119,10 @@ def test_lines_kept_equal_brute_force(spark, max_bucket):
         for _ in range(rng.choice((0, 0, 1, 2, 6))):
             line[rng.randrange(len(line))] = rng.choice("xyz")
         return "".join(line)
-    docs = [(i, "\n".join([variant() for _ in range(4)] + ["short", "", "short", "shirt"])) for i in range(15)]
+    docs = [(i, "\n".join([variant() for _ in range(4)] + ["short", "", "short", "shirt", rng.choice(["a short line", "a shirt line", "a shirt lime"])])) for i in range(15)]
     found = {r.doc_id: r.text for r in lines.deduplicate_lines(spark.createDataFrame(docs, "doc_id bigint, text string"), max_bucket=max_bucket).collect()}
     every = sorted({line for _, t in docs for line in t.split("\n") if line})
-    near = lambda a, b: a == b or min(len(a), len(b)) >= 20 and edit_distance(a, b) <= 2
+    near = lambda a, b: edit_distance(a, b) <= min(2, min(len(a), len(b)) // 10)
     label, seen, expected = components(every, near), set(), {}
     for i, text in docs:
         kept = []
@@ -125,6 +135,34 @@ def test_lines_kept_equal_brute_force(spark, max_bucket):
     assert found == expected
 
 
+def test_lines_with_a_common_opening_meet_in_small_groups(spark, monkeypatch):
+    rng, sizes = random.Random(8), []
+    every = {f"Posted by the editors on {rng.getrandbits(60):015x} in news" for _ in range(120)}
+    every |= {line[:30] + "#" + line[31:] for line in sorted(every)[:30]} | {line[:35] + line[36:] for line in sorted(every)[20:40]}
+    every = sorted(every)
+    split = lines._split
+
+    def watched(*args):
+        members = split(*args)
+        sizes.extend(r["count"] for r in members.groupBy("key").count().collect())
+        return members
+
+    monkeypatch.setattr(lines, "_split", watched)
+    frame = spark.createDataFrame(list(enumerate(every)), "line_hash bigint, line string")
+    linked = {frozenset(x) for x in lines.line_links(frame, max_bucket=16).collect()}
+    near = lambda a, b: edit_distance(every[a], every[b]) <= 2
+    assert all(near(*x) for x in linked)
+    assert components(range(len(every)), lambda a, b: frozenset((a, b)) in linked) == components(range(len(every)), near)
+    assert sorted(sizes)[len(sizes) // 2] < 16
+
+
+def test_a_long_text_has_the_same_fingerprint_in_blocks():
+    rng = random.Random(9)
+    for n in (0, 1, 3, 4, 5, 60):
+        text = words(rng, n).encode()
+        assert len({simhash.text_fingerprint(text, 4, size) for size in (1, 9, 50, 1 << 20)}) == 1
+
+
 def test_edits_are_counted_in_characters(spark):
     chinese, accents = "河边的石头和云朵下面有一把椅子还有一盏灯和七个苹果", "un été passé près de la rivière"
     docs = [(1, chinese), (2, f"{chinese[:9]}新{chinese[9:-1]}"), (3, accents), (4, accents.replace("é", "e", 2)), (5, accents.replace("é", "e"))]
@@ -141,7 +179,7 @@ def test_edits_are_counted_in_characters(spark):
         near = edit_distance(a, b) <= 2
         assert lines.within_edits(a, b, 2) == near
         if near and len(b) > 2:
-            assert set(lines.segment_keys(a.encode())) & set(lines.segment_keys(b.encode()))
+            assert meet(a.encode(), b.encode(), 2, 0)
 
 
 def test_lines_of_odd_rows(spark):
