@@ -73,8 +73,30 @@ def term_counts(bags: DataFrame, keys: Sequence[str] = ("label",)) -> DataFrame:
     )
 
 
+def _size_class(n: Column) -> Column:
+    """Counts in steps of about 4%: a thousand classes at most, however large the counts."""
+    return F.floor(16 * F.log2(n)).cast("int")
+
+
+def frequent_terms(counts: DataFrame, k: int) -> DataFrame:
+    """`counts` without terms that are too rare to be among the k most frequent ones of their label.
+
+    Terms are counted per label and size class first. Whole classes are kept from the top until they hold k
+    terms, so none of the k is lost, ties included, and the rest stays where it was counted.
+    """
+    sizes = counts.groupBy("label", _size_class(F.col("n")).alias("size")).agg(F.count("*").alias("terms"))
+    larger = Window.partitionBy("label").orderBy(F.col("size").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    needed = sizes.withColumn("above", F.coalesce(F.sum("terms").over(larger), F.lit(0))).where(F.col("above") < k)
+    # One row for each label.
+    lowest = needed.groupBy(F.col("label").alias("_label")).agg(F.min("size").alias("_lowest"))
+    enough = F.col("label").eqNullSafe(F.col("_label")) & (_size_class(F.col("n")) >= F.col("_lowest"))
+    return counts.join(F.broadcast(lowest), enough, "left_semi")
+
+
 def top_terms(counts: DataFrame, k: int = settings.TOP_TERMS, keys: Sequence[str] = ("label",)) -> DataFrame:
     """The k most frequent terms per key, ties by term in code point order; rank is 1-based."""
+    if tuple(keys) == ("label",):
+        counts = frequent_terms(counts, k)
     ranked = top_k_per_group(counts, keys, [F.col("n").desc(), F.col("term").asc()], k, shard_by=["term"])
     return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "term", "n")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens import settings
 from revlens.operators import aspects, corpus
+from revlens.operators.resampling import sum_stability
 from revlens.plans import sentiment
 from revlens.plans.common import tagged_corpus, tagged_reviews
 from revlens.session import work_path
@@ -162,6 +163,21 @@ def strong_aspects(spark: SparkSession, tables_dir: str, threshold: float = sett
     return aspects.strong_aspects(aspect_scores(spark, tables_dir), threshold)
 
 
+def keyword_confidence(spark: SparkSession, tables_dir: str, threshold: float = settings.ASPECT_THRESHOLD) -> DataFrame:
+    """Strong restaurant-noun pairs with the number of reviews behind each and how surely it would be strong again.
+
+    Both inputs of the last join are read from files, so that adaptive execution can split a restaurant that
+    holds a large share of all reviews.
+    """
+    mentions = noun_mentions(spark, tables_dir)
+    path = work_path(spark, "keyword_confidence", tables_dir)
+    mentions.groupBy("business_id", "noun", "review_id").agg(F.sum("score").alias("amount")).write.parquet(f"{path}/amounts")
+    amounts = spark.read.parquet(f"{path}/amounts")
+    sums = amounts.groupBy("business_id", "noun").agg(F.round(F.sum("amount"), 6).alias("score"), F.count("*").alias("reviews"))
+    aspects.strong_aspects(sums, threshold).write.parquet(f"{path}/strong")
+    return sum_stability(amounts, spark.read.parquet(f"{path}/strong"), threshold)
+
+
 def aspect_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each restaurant's strong nouns in one list ordered by score."""
     return aspects.aspect_lists(strong_aspects(spark, tables_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens import settings
 from revlens.operators import corpus, features, model, terms
+from revlens.operators.lookup import with_summed_weights
 from revlens.plans.common import labelled_tagged, tagged_reviews
 from revlens.session import work_path
 from revlens.sources import stores
@@ -22,6 +23,8 @@ from revlens.sources.tables import table
 
 LIST_SIZES = (500, 1000, 2000)
 TERMS_PER_LABEL = (50, 100, 200)
+# Reviews are dealt to so many buckets by their id.
+BUCKETS = 10
 
 
 def _named(variant: Column, term: Column) -> Column:
@@ -133,3 +136,32 @@ def tune_sentiment_model(spark: SparkSession, tables_dir: str, source: str = "ar
         stores.write_model(won.withColumn("influence", F.col("occurrences") * F.col("weight")), metadata,
                            work_path(spark, "tuned_sentiment_model", tables_dir))
     return report.select("list_size", "terms_per_label", "features", "training_error", "validation_error", "chosen", "test_error")
+
+
+def contradictory_reviews(spark: SparkSession, tables_dir: str, source: str = "archive_reviews") -> DataFrame:
+    """Reviews whose words speak against their stars, judged by a model that never saw them.
+
+    Each of the ten buckets of reviews is judged by a model of its own, trained on the other nine. A
+    bucket's vocabulary comes from the counts of all reviews less its own, so terms are counted once.
+    """
+    rated = labelled_tagged(spark, tables_dir, settings.SPLITS, source=source)
+    bags = terms.with_tagged_terms(rated).select("review_id", "business_id", "stars", "bucket", "label", "terms").checkpoint()
+    buckets = F.array(*[F.lit(b) for b in range(BUCKETS)])
+
+    counted = terms.term_counts(bags, keys=("bucket", "label")).groupBy("label", "term").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("own"))
+    others = counted.select(F.explode(buckets).alias("bucket"), "label", "term", "total", "own").select(
+        F.col("bucket").cast("string").alias("variant"), "label", "term",
+        (F.col("total") - F.coalesce(F.try_element_at("own", "bucket"), F.lit(0))).alias("n"))
+    top = terms.top_terms(others.where("n > 0"), keys=("variant", "label"))
+    vocabulary = terms.distinctive_terms(top, keys=("variant",)).select("variant", "term").checkpoint()
+
+    seen = bags.select(F.explode(F.array_remove(buckets, F.col("bucket")).cast("array<string>")).alias("variant"),
+                       F.lit("train").alias("split"), "label", "terms")
+    weights, _ = _train_variants(seen, vocabulary, ("train",))
+    named = weights.select(_named(F.col("variant"), F.col("term")).alias("term"), "weight")
+    own = F.transform(F.array_distinct("terms"), lambda t: _named(F.col("bucket").cast("string"), t))
+    judged = with_summed_weights(bags.withColumn("terms", own), "terms", named, "margin")
+    margin = F.round("margin", 6)
+    against = F.when(F.col("label") == 1, margin < 0).otherwise(margin > 0)
+    return judged.where(against).select("review_id", "business_id", "stars", "margin")

@@ -49,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of job outputs and checkpoints; a change of
 # layout gets fresh folders instead of resuming from incompatible state.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def stable_path(spark: SparkSession, job: str, *inputs: str) -> str:

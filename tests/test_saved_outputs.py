@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.plans import approx, aspects, contrast, ingest, scoring, sentiment
 from revlens.streaming import jobs
-from revlens.streaming.tables import merge_latest, read_current
+from revlens.streaming.tables import merge_latest, publish, read_current, replaced_folders
 from tests.conftest import rows_of
 
 
@@ -62,3 +63,25 @@ def test_approximate_counts_keep_their_bounds(spark, sf001):
     totals = {k: sum(n for (label, _), n in exact.items() if label == k) for k in (0, 1)}
     found = approx.approx_top_terms(spark, sf001).collect()
     assert found and all(0 <= exact[r.label, r.term] - r.n <= 0.01 * totals[r.label] for r in found)
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark, sf001, tmp_path):
+    reviews, path = spark.read.parquet(f"{sf001}/reviews.parquet"), str(tmp_path / "reviews")
+    assert merge_latest(spark, path, reviews.limit(0)).count() == 0
+    merged = merge_latest(spark, path, reviews, parts=7)
+    before = {f.rsplit("/", 1)[0] for f in merged.inputFiles()}
+    assert replaced_folders(spark, path) == []
+    # A made-up edit of one review.
+    edit = merged.orderBy("review_id").limit(1).withColumns({"text": F.lit("made-up edit"), "posted_at": F.expr("posted_at + interval 1 day")})
+    expected = {tuple(r) for r in merged.join(edit, "review_id", "left_anti").select(*merged.columns).union(edit).collect()}
+    after = merge_latest(spark, path, edit)
+    assert {tuple(r) for r in after.collect()} == expected
+    assert len(before - {f.rsplit("/", 1)[0] for f in after.inputFiles()}) == len(replaced_folders(spark, path)) == 1
+
+
+def test_a_published_table_can_be_merged_into_and_replaced(spark, sf001, tmp_path):
+    reviews, path = spark.read.parquet(f"{sf001}/reviews.parquet"), str(tmp_path / "reviews")
+    publish(reviews.where("useful > 0"), path)
+    assert rows_of(merge_latest(spark, path, reviews), ["review_id"]) == rows_of(reviews.select("review_id").distinct())
+    publish(reviews.limit(3), path)
+    assert read_current(spark, path).count() == 3

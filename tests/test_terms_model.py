@@ -124,3 +124,13 @@ def test_metrics_from_logged_counts(spark):
     assert m["f1"] == pytest.approx(0.876988702373)
     none_positive = metrics.classification_metrics(spark.createDataFrame([(1, 0), (0, 0)], "label int, prediction int")).first()
     assert none_positive["precision"] is None and none_positive["f1"] is None and none_positive["recall"] == 0.0
+
+
+def test_early_cut_keeps_the_most_frequent_terms(spark):
+    rows = [(label, f"t{i}", 1 + 5000 // (i + 1) ** (1 + (label or 0))) for label in (0, 1, None) for i in range(400)]
+    counts = spark.createDataFrame(rows, "label int, term string, n bigint")
+    for k in (1, 30, 150, 1000):
+        expected = {(label, rank, term) for want in (0, 1, None) for rank, (label, term, _) in enumerate(
+            sorted((r for r in rows if r[0] == want), key=lambda r: (-r[2], r[1]))[:k], 1)}
+        assert {tuple(r)[:3] for r in terms.top_terms(counts, k).collect()} == expected
+    assert terms.frequent_terms(counts, 30).count() < 150
