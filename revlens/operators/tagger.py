@@ -34,8 +34,8 @@ def with_tagged_tokens(rows: DataFrame, lexicon: DataFrame, text: str = "text")
     words = rows.withColumn("_tokens", word_tokens(F.col(text))).drop(text)
     words = words.withColumn("_lower", F.transform("_tokens", F.lower))
     found = with_lookup(words, "_lower", lexicon.select("word", "tag"), "_tags")
-    pairs = F.zip_with("_tokens", "_tags", lambda token, tag: F.struct(
-        token.alias("token"), rule_tag(F.lower(token), tag).alias("tag")))
+    tags = F.zip_with("_lower", "_tags", rule_tag)
+    pairs = F.zip_with("_tokens", tags, lambda token, tag: F.struct(token.alias("token"), tag.alias("tag")))
     return found.withColumn("tokens", pairs).drop("_tokens", "_lower", "_tags")
 
 

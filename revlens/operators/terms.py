@@ -66,8 +66,10 @@ def term_counts(bags: DataFrame, keys: Sequence[str] = ("label",)) -> DataFrame:
     explode is narrow and the count is a partial aggregate, so each task
     ships one row per distinct (key, term) it saw, however hot a term is.
     """
+    # Of a plain column Spark would first ask whether it is empty, and build the terms of each row twice for that.
+    each = F.transform("terms", lambda term: term)
     return (
-        bags.select(*keys, F.explode("terms").alias("term"))
+        bags.select(*keys, F.explode(each).alias("term"))
         .groupBy(*keys, "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -134,3 +134,10 @@ def test_early_cut_keeps_the_most_frequent_terms(spark):
             sorted((r for r in rows if r[0] == want), key=lambda r: (-r[2], r[1]))[:k], 1)}
         assert {tuple(r)[:3] for r in terms.top_terms(counts, k).collect()} == expected
     assert terms.frequent_terms(counts, 30).count() < 150
+
+
+def test_terms_are_built_once_for_counting(spark):
+    reviews = spark.createDataFrame([("r1", 1, "good good food"), ("r2", 0, "")], "review_id string, label int, text string")
+    counts = terms.term_counts(terms.plain_bags(reviews))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert {tuple(r) for r in counts.collect()} == {(1, "good", 2), (1, "food", 1)}
