@@ -8,14 +8,16 @@ for t = 1..steps, eta = step / sqrt(t) and
 stopping after a step t > 1 once |w' - w| < tol * max(|w'|, 1).
 
 Rows are first collapsed to distinct (label, feature set) patterns with a
-count, and that table is checkpointed to the shared folder, so each step is
-one aggregate over the compressed table. Only the weight vector, whose size
-is the vocabulary size, lives on the driver.
+count, and that table is checkpointed to the shared folder. Before the first
+step the patterns are packed into blocks of plain arrays, so each step is one
+pass over blocks that need no conversion. Only the weight vector, whose size is
+the vocabulary size, lives on the driver.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import uuid
 
 import numpy as np
@@ -55,14 +57,44 @@ def compress(examples: DataFrame, features: str = "feature_idx") -> DataFrame:
     """
     checkpoint_root(examples.sparkSession)
     compressed = examples.groupBy("label", features).agg(F.count(F.lit(1)).alias("cnt"))
-    return compressed.checkpoint(eager=True).persist()
+    return compressed.checkpoint(eager=True)
 
 
-def _batch_gradients(weights: np.ndarray, column: str, counts: bool):
-    """Per task: sum of (sigmoid(x . w) - y) * cnt * x over all its patterns, as (idx, g) rows."""
+def _small(values) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def pack(patterns: DataFrame, counts: bool = False) -> DataFrame:
+    """The patterns that have features, as blocks of arrays: one row for each batch of them, cached.
+
+    Every gradient step reads all patterns. Blocks spare it the conversion of each feature list.
+    """
     import pyarrow as pa
     import pyarrow.compute as pc
 
+    column = "features" if counts else "feature_idx"
+
+    def run(batches):
+        for batch in batches:
+            batch = batch.filter(pc.greater(pc.list_value_length(batch.column(column)), 0))
+            if batch.num_rows == 0:
+                continue
+            label, cnt = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "cnt"))
+            sizes = pc.list_value_length(batch.column(column)).to_numpy(zero_copy_only=False)
+            flat = pc.list_flatten(batch.column(column))
+            idx, n = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("idx", "n")) if counts else (
+                flat.to_numpy(zero_copy_only=False), None)
+            block = (_small(label), _small(cnt), _small(sizes), _small(idx), None if n is None else _small(n))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block, protocol=5)], pa.binary())], names=["block"])
+
+    return patterns.select("label", "cnt", column).mapInArrow(run, "block binary").persist()
+
+
+def _block_gradients(weights: np.ndarray):
+    """Per task: sum of (sigmoid(x . w) - y) * cnt * x over all its patterns, as (idx, g) rows."""
+    import pyarrow as pa
+
     w = np.asarray(weights, dtype=float)
     size = len(w)
     schema = pa.schema([("idx", pa.int32()), ("g", pa.float64())])
@@ -70,43 +102,28 @@ def _batch_gradients(weights: np.ndarray, column: str, counts: bool):
     def run(batches):
         total = np.zeros(size)
         for batch in batches:
-            n_rows = batch.num_rows
-            if n_rows == 0:
-                continue
-            label = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
-            cnt = batch.column("cnt").to_numpy(zero_copy_only=False).astype(float)
-            lists = batch.column(column)
-            lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-            flat = pc.list_flatten(lists)
-            if counts:
-                idx = flat.field("idx").to_numpy(zero_copy_only=False).astype(np.int64)
-                n = flat.field("n").to_numpy(zero_copy_only=False).astype(float)
-            else:
-                idx = flat.to_numpy(zero_copy_only=False).astype(np.int64)
-                n = np.ones(len(idx))
-            rows = np.repeat(np.arange(n_rows), lengths)
-            margin = np.bincount(rows, weights=w[idx] * n, minlength=n_rows)
-            with np.errstate(over="ignore"):
-                err = (1.0 / (1.0 + np.exp(-margin)) - label) * cnt
-            total += np.bincount(idx, weights=err[rows] * n, minlength=size)
+            for block in batch.column("block"):
+                label, cnt, sizes, idx, n = pickle.loads(block.as_buffer())
+                rows = np.repeat(np.arange(len(sizes)), sizes)
+                margin = np.bincount(rows, weights=w[idx] if n is None else w[idx] * n)
+                with np.errstate(over="ignore"):
+                    err = ((1.0 / (1.0 + np.exp(-margin)) - label) * cnt)[rows]
+                total += np.bincount(idx, weights=err if n is None else err * n, minlength=size)
         nz = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(nz.astype(np.int32)), pa.array(total[nz])], schema=schema)
 
     return run
 
 
-def gradient(patterns: DataFrame, weights: np.ndarray, counts: bool = False) -> np.ndarray:
-    """Sum over rows of (sigmoid(x . w) - y) x as a dense vector.
+def gradient(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Sum over the rows behind packed patterns of (sigmoid(x . w) - y) x as a dense vector.
 
     Each task adds up all its patterns and yields one partial sum per feature
     index. What reaches the driver is bounded by the number of shuffle partitions
     times the vocabulary, however many rows there are.
     """
-    column = "features" if counts else "feature_idx"
-    partials = patterns.select("label", "cnt", column).mapInArrow(
-        _batch_gradients(weights, column, counts), "idx int, g double")
     g = np.zeros(len(weights))
-    table = partials.toArrow()
+    table = blocks.mapInArrow(_block_gradients(weights), "idx int, g double").toArrow()
     np.add.at(g, table.column("idx").to_numpy().astype(np.int64), table.column("g").to_numpy())
     return g
 
@@ -134,8 +151,9 @@ def fit_gd(patterns: DataFrame, n_features: int, steps: int = settings.GD_STEPS,
     if done or n_rows == 0:
         return w, t0 - 1
     t = t0 - 1
+    blocks = pack(patterns, counts)
     for t in range(t0, steps + 1):
-        g = gradient(patterns, w, counts)
+        g = gradient(blocks, w)
         eta = step_size / math.sqrt(t)
         new_w = w * (1.0 - reg * eta) - eta * (g / n_rows)
         converged = t > 1 and np.linalg.norm(new_w - w) < tol * max(np.linalg.norm(new_w), 1.0)
@@ -145,6 +163,7 @@ def fit_gd(patterns: DataFrame, n_features: int, steps: int = settings.GD_STEPS,
             save_state(spark, state_path, t, w, finished)
         if finished or (stop_after is not None and t >= stop_after):
             break
+    blocks.unpersist()
     return w, t
 
 
@@ -157,9 +176,10 @@ def fit_gd_groups(patterns: DataFrame, group_of: np.ndarray, rows: np.ndarray, s
     rows[group_of[i]] training rows. A model that has converged keeps its weights.
     """
     w, running = np.zeros(len(group_of)), np.ones(len(rows), bool)
+    blocks = pack(patterns)
     for t in range(1, steps + 1):
         eta = step_size / math.sqrt(t)
-        new_w = w * (1.0 - reg * eta) - eta * gradient(patterns, w) / np.maximum(rows, 1)[group_of]
+        new_w = w * (1.0 - reg * eta) - eta * gradient(blocks, w) / np.maximum(rows, 1)[group_of]
         new_w = np.where(running[group_of], new_w, w)
         moved, size = (np.sqrt(np.bincount(group_of, x * x, len(rows))) for x in (new_w - w, new_w))
         w = new_w
@@ -167,6 +187,7 @@ def fit_gd_groups(patterns: DataFrame, group_of: np.ndarray, rows: np.ndarray, s
             running &= moved >= tol * np.maximum(size, 1.0)
         if not running.any():
             break
+    blocks.unpersist()
     return w
 
 

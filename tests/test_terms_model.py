@@ -136,6 +136,18 @@ def test_early_cut_keeps_the_most_frequent_terms(spark):
     assert terms.frequent_terms(counts, 30).count() < 150
 
 
+def test_patterns_are_packed_before_the_first_step(spark):
+    rows = [(i % 2, [i % 7, 10 + i % 3], 1 + i % 300) for i in range(500)] + [(1, [], 40)]
+    patterns = spark.createDataFrame(rows, "label int, feature_idx array<int>, cnt bigint").repartition(3)
+    blocks = model.pack(patterns)
+    assert blocks.count() <= 3
+    w = np.linspace(-1, 1, 13)
+    expected = np.zeros(13)
+    for label, idx, cnt in rows:
+        expected[idx] += cnt * (1 / (1 + np.exp(-w[idx].sum())) - label)
+    assert np.allclose(model.gradient(blocks, w), expected)
+
+
 def test_terms_are_built_once_for_counting(spark):
     reviews = spark.createDataFrame([("r1", 1, "good good food"), ("r2", 0, "")], "review_id string, label int, text string")
     counts = terms.term_counts(terms.plain_bags(reviews))
