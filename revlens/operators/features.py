@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,21 +43,27 @@ def count_features(df: DataFrame, vocabulary: DataFrame, words: str = "words") -
     it, so the work grows with the text and not with the vocabulary. The vocabulary is
     as long as the weight vector that its model keeps in one piece.
     """
-    terms = [(row["term"], row["idx"]) for row in vocabulary.select("term", "idx").collect()]
+    terms = {row["idx"]: row["term"] for row in vocabulary.select("term", "idx").collect()}
+    # Terms that end as they begin, such as 'dad', can overlap themselves.
+    overlapping = [idx for idx, t in terms.items() if any(t.startswith(t[i:]) for i in range(1, len(t)))]
+    size = max(terms, default=0) + 1
 
     def count(texts: pa.Array) -> pa.Array:
         automaton = ahocorasick.Automaton()
-        for term, idx in terms:
-            automaton.add_word(term, (idx, len(term)))
+        for idx, term in terms.items():
+            automaton.add_word(term, idx)
         automaton.make_automaton()
-        rows = []
-        for text in texts.to_pylist():
-            counts, ends = {}, {}
-            for end, (idx, size) in automaton.iter(text or "") if terms else ():
-                if end - size >= ends.get(idx, -1):
-                    counts[idx], ends[idx] = counts.get(idx, 0) + 1, end
-            rows.append([{"idx": idx, "n": n} for idx, n in sorted(counts.items())])
-        return pa.array(rows, pa.list_(pa.struct([("idx", pa.int32()), ("n", pa.int32())])))
+        texts = [text or "" for text in texts.to_pylist()]
+        found = [[idx for _, idx in automaton.iter(text)] if terms else [] for text in texts]
+        rows = np.repeat(np.arange(len(texts)), [len(hits) for hits in found])
+        hits = np.fromiter(chain.from_iterable(found), np.int64, len(rows))
+        places, n = np.unique(rows * size + hits, return_counts=True)
+        rows, idx = np.divmod(places, size)
+        for i in np.flatnonzero(np.isin(idx, overlapping) & (n > 1)):
+            n[i] = texts[rows[i]].count(terms[idx[i]])
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        entries = pa.StructArray.from_arrays([pa.array(idx, pa.int32()), pa.array(n, pa.int32())], ["idx", "n"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
 
     counted = F.arrow_udf(count, "array<struct<idx:int,n:int>>")
     return df.withColumn("features", counted(spaced_words(F.col(words))))

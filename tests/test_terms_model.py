@@ -153,3 +153,10 @@ def test_terms_are_built_once_for_counting(spark):
     counts = terms.term_counts(terms.plain_bags(reviews))
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
     assert {tuple(r) for r in counts.collect()} == {(1, "good", 2), (1, "food", 1)}
+
+
+def test_terms_that_overlap_themselves_count_once(spark):
+    rows = spark.createDataFrame([(["dadad", "aaa"],), ([],), (None,), (["dad", "dad"],)], "words array<string>")
+    vocabulary = spark.createDataFrame([(0, "dad"), (1, "aa"), (2, "d a")], "idx int, term string")
+    found = [[tuple(e) for e in r["features"]] for r in features.count_features(rows, vocabulary).collect()]
+    assert found == [[(0, 1), (1, 1), (2, 1)], [], [], [(0, 2)]]
