@@ -34,6 +34,7 @@ class TrainedModel:
     model: DataFrame
     training: DataFrame      # training rows with label, features, margin, prediction
     validation: DataFrame    # validation rows with label, features, margin, prediction
+    patterns: DataFrame      # distinct training rows with their number cnt, margin, prediction
 
 
 # ---------------------------------------------------------------- vocabulary
@@ -74,6 +75,7 @@ def _train(vocabulary: DataFrame, training: DataFrame, validation: DataFrame, co
         model=model.explain(vocabulary, weights),
         training=model.predictions(training, weights, counts),
         validation=model.predictions(validation, weights, counts),
+        patterns=model.predictions(patterns, weights, counts),
     )
 
 
@@ -126,9 +128,13 @@ def resume_sentiment_training(spark: SparkSession, tables_dir: str, stop_after:
 
 
 def evaluation_report(trained: TrainedModel) -> DataFrame:
-    """Validation confusion counts and rates, plus training error, in one row."""
+    """Validation confusion counts and rates, plus training error, in one row.
+
+    Equal training rows are judged once, as the patterns that the model was trained on.
+    """
     val = metrics.classification_metrics(trained.validation)
-    train_error = metrics.error_rates(trained.training.withColumn("set", F.lit("training"))).select("error")
+    wrong = F.when(F.col("label") != F.col("prediction"), F.col("cnt")).otherwise(0)
+    train_error = trained.patterns.agg((F.sum(wrong) / F.sum("cnt")).alias("error"))
     return val.withColumn("train_error", train_error.scalar())
 
 
