@@ -10,7 +10,7 @@ from revlens.functions.labels import sentiment_label
 from revlens.functions.text import word_tokens
 from revlens.operators import aspects, corpus, tagger, terms
 from revlens.plans.common import labelled_reviews
-from revlens.session import work_path
+from revlens.session import checkpoint_root, work_path
 from revlens.sources import stores
 from revlens.sources.tables import table
 
@@ -59,7 +59,10 @@ def lexicon_aspect_keywords(spark: SparkSession, tables_dir: str,
     """Per restaurant keywords from all its reviews with text, tagged with the word list."""
     reviews = corpus.category_reviews(
         table(spark, tables_dir, "reviews").select("business_id", "text"), table(spark, tables_dir, "businesses"))
-    sides = aspects.keyword_sides(aspects.strong_aspects(text_aspect_scores(spark, reviews, tables_dir)), per_side)
+    # Tagging and scoring all text is the costly part; both results below start from what it found.
+    checkpoint_root(spark)
+    strong = aspects.strong_aspects(text_aspect_scores(spark, reviews, tables_dir)).checkpoint()
+    sides = aspects.keyword_sides(strong, per_side)
     stores.write_keywords(aspects.keyword_records(sides), work_path(spark, "lexicon_keywords", tables_dir))
     return sides
 
