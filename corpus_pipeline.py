@@ -13,17 +13,27 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """(row_key, row): each row as a struct, so that no column name clashes, with a key of its own, since a doc_id can be null or repeated."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), "keyed")
+    """(key, place, row): each row as a struct, so that no column name clashes, with a key that no other row has.
+
+    That key is the doc_id. Only rows whose doc_id is null or repeated are written to a table of their own,
+    where their place in the files tells them apart; all others are read from `docs` again whenever they are needed.
+    """
+    unclear = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("unclear_id")), "unclear-ids")
+    unclear, same = small_side(unclear, MAX_BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("unclear_id"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    placed = rows.withColumn("place", F.monotonically_increasing_id()).join(unclear, same, "left_semi")
+    placed = stored(placed.select(F.xxhash64("place", F.lit("row")).alias("key"), "place", "row"), "unclear-rows")
+    clear = rows.join(unclear, same, "left_anti")
+    return clear.select(F.col("id").cast("bigint").alias("key"), F.lit(None).cast("bigint").alias("place"), "row").union(placed)
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
-    return keyed.select(F.col("row_key").alias("doc_id"), "row.text")
+    return keyed.select(F.col("key").alias("doc_id"), "row.text")
 
 
 def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `keyed` but for the given keys."""
-    return keyed.join(small_side(stored(keys, "dropped-rows"), MAX_BROADCAST_ROWS), "row_key", "left_anti").select("row.*")
+    return keyed.join(small_side(stored(keys, "dropped-rows"), MAX_BROADCAST_ROWS), "key", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,18 +52,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id, null ids last."""
     keyed = _keyed(docs)
-    groups = simhash.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    groups = stored(groups.join(keyed.select("row_key", "row.doc_id"), "row_key"), "groups")
-    first = groups.groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
-    return _without(keyed, groups.select("row_key").join(first, "row_key", "left_anti"))
+    groups = simhash.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("key"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "place", "key")
+    groups = stored(groups.join(keyed.select("key", "place", "row.doc_id"), "key"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(rank)["key"].alias("key"))
+    return _without(keyed, groups.select("key").join(first, "key", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     keyed = _keyed(docs)
     report = decontamination.contamination(_by_key(keyed), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(keyed, report.where("contaminated").select(F.col("doc_id").alias("row_key")))
+    return _without(keyed, report.where("contaminated").select(F.col("doc_id").alias("key")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Reruns agree. Rows that have no doc_id of their own are told apart by their order in the files.
     """
-    keyed = _keyed(docs).select("row_key", "row.doc_id", "row")
-    unclear = stored(keyed.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("id")), "unclear-ids")
-    keyed = keyed.join(small_side(unclear.withColumn("unclear", F.lit(True)), MAX_BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    key = F.when(F.col("unclear"), F.xxhash64("row_key", F.lit("row"))).otherwise(F.col("doc_id"))
-    keyed = keyed.select(key.alias("key"), "row")
+    keyed = _keyed(docs)
     taken = mixing.mix(keyed.select(F.col("key").alias("doc_id"), "row.source", "row.text")).where("copies > 0")
     joined = keyed.join(taken.select(F.col("doc_id").alias("key"), "copies"), "key")
     return joined.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copies"], "copies")

@@ -44,3 +44,15 @@ def test_mixing_takes_the_target_when_ids_are_null_or_repeated(spark, sf001):
     rows = [(None if i % 2 else 5, "one two three four five six seven eight nine ten", "web", 1) for i in range(100)]
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string, copies int"), sf001)
     assert mixed.columns == ["doc_id", "text", "source", "copies"] and mixed.agg(F.sum("copies")).first()[0] == 100
+
+
+def test_only_rows_without_an_id_of_their_own_are_copied(spark, sf001, monkeypatch):
+    plain, tables = corpus_pipeline.stored, []
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, name: tables.append(plain(df, name)) or tables[-1])
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    twice = docs.orderBy("doc_id").limit(1)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated, corpus_pipeline.mix_sources):
+        for rows, copied in ((docs, 0), (docs.union(twice), 2)):
+            tables.clear()
+            assert stage(spark, rows, sf001).count() > 0
+            assert sum(t.count() for t in tables if "row" in t.columns) == copied, stage.__name__
