@@ -10,7 +10,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
@@ -20,6 +20,8 @@ from revlens.operators.lookup import small_side
 SHINGLE_WORDS = 3
 # Two sets link when 100 * intersection >= MIN_PERCENT * union.
 MIN_PERCENT = 90
+# Groups of tokens beyond those needed: linked sets agree in one more for each, so as many empty groups can be left out.
+SPARE_GROUPS = 2
 # Coordinates of the points in the tree.
 GROUPS = 128
 LEAF_POINTS = 16
@@ -27,6 +29,8 @@ FANOUT = 8
 # Points of one box that a task searches at once; more are dealt to several pieces.
 MAX_POINTS = 4096
 MAX_BROADCAST_ROWS = 100_000
+# Keys of texts that are sent to every task, so that only these texts are read for their sets.
+MAX_TEXT_KEYS = 1_000_000
 # Documents whose sets a task holds at once.
 SLICE_ROWS = 1000
 # Bytes of text that are split into words at once.
@@ -59,10 +63,13 @@ def shingle_set(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
 
 @cache
 def _bands(percent: int) -> list[int]:
-    """Smallest set size of each band. A set links with sets of its own band and of the next ones on both sides."""
+    """Smallest set size of each band. A set links with sets of its own band and of the next ones on both sides.
+
+    Bands are half as wide again as their start, or wider: then few sets come near the band below, and have boxes for both.
+    """
     starts = [1]
     while starts[-1] < 1 << 40:
-        starts.append(starts[-1] * 100 // percent + 1)
+        starts.append(max(starts[-1] * 3 // 2, starts[-1] * 100 // percent) + 1)
     return starts
 
 
@@ -70,22 +77,27 @@ def boxes(tokens: np.ndarray, percent: int = MIN_PERCENT) -> np.ndarray:
     """Keys of the boxes in which a set meets every other set that it links with.
 
     Linked sets differ in r tokens at most, r following from the smaller set's size. Deal all tokens
-    to r + 1 groups by their hash: the two sets agree in one group at least. A box stands for the exact
-    content of one group. r is taken from a band of sizes; the larger set may be one band higher, so each set is
-    dealt for its own band and for the one below. A set too small to link with a different one has no box.
+    to r + 1 + SPARE_GROUPS groups by their hash: the two sets agree in 1 + SPARE_GROUPS groups at least. A box stands
+    for the exact content of one group. Empty groups, in which unrelated sets agree too, have a box only in sets with more
+    than SPARE_GROUPS of them; else a linked set shares another box. r is taken from a band of sizes; the larger set may be one band higher, so each set is
+    dealt for its own band, and for the one below if it can link with a set there. A band of sets too small to link with
+    different ones has no box.
     """
     starts, found = _bands(percent), []
     own = bisect_right(starts, len(tokens)) - 1
     for band in range(max(0, own - 1), own + 1) if len(tokens) else ():
-        groups = (100 - percent) * (starts[band + 1] - 1) // percent + 1
-        if groups == 1:
+        largest = starts[band + 1] - 1
+        most = (100 - percent) * largest // percent
+        if not most or percent * len(tokens) > 100 * largest:
             continue
+        groups = most + 1 + SPARE_GROUPS
         group = (tokens % np.uint64(groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         sums = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(tokens[order]), dtype=np.uint64)])
-        ends = np.cumsum(np.bincount(group, minlength=groups))
-        content = np.diff(sums[np.concatenate([[0], ends])])
-        found.append(_mixed(_mixed(content) ^ (np.arange(groups, dtype=np.uint64) + np.uint64(band << 40))))
+        sizes = np.bincount(group, minlength=groups)
+        content = np.diff(sums[np.concatenate([[0], np.cumsum(sizes)])])
+        keys = _mixed(_mixed(content) ^ (np.arange(groups, dtype=np.uint64) + np.uint64(band << 40)))
+        found.append(keys if np.count_nonzero(sizes == 0) > SPARE_GROUPS else keys[sizes > 0])
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
@@ -144,20 +156,37 @@ class CountTree:
         return self.order[nodes]
 
 
+def _node(tokens: np.ndarray) -> int | None:
+    """The number of a set; an empty one has none."""
+    return xxhash.xxh64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("binary")
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, node, n, tokens, boxes) of every row; equal sets have the same node, a text without words has none."""
+    """(doc_id, text_key, node, n, boxes) of every row; equal sets have the same node, a text without words has none.
+
+    The tokens are left out, since they take more room than the texts. Of equal sets in one task, the first has the boxes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {None}
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
-            sets = [shingle_set(text.as_py(), width) for text in batch.column(1)]
-            nodes = [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+            nodes, sizes, found = [], [], []
+            for text in batch.column(1):
+                tokens = shingle_set(text.as_py(), width)
+                nodes.append(_node(tokens))
+                sizes.append(len(tokens))
+                found.append(boxes(tokens if nodes[-1] not in seen else tokens[:0], percent))
+                seen.add(nodes[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 _lists([s.view(np.int64) for s in sets]), _lists([boxes(s, percent) for s in sets])],
-                ["doc_id", "node", "n", "tokens", "boxes"])
+                [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), _lists(found)],
+                ["doc_id", "text_key", "node", "n", "boxes"])
 
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    return columns.mapInArrow(run, "doc_id bigint, node bigint, n bigint, tokens array<bigint>, boxes array<bigint>")
+    return _texts(docs).mapInArrow(run, "doc_id bigint, text_key bigint, node bigint, n bigint, boxes array<bigint>")
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -165,15 +194,39 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))
 
 
-def _tokens_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, tokens), once for each of the given nodes."""
-    wanted = small_side(nodes.select("node").distinct(), MAX_BROADCAST_ROWS)
-    found = sets.select("node", "tokens").join(wanted, "node", "left_semi")
+def _box_members(sets: DataFrame) -> DataFrame:
+    """(box, node, hub) for every box that different sets share, each node once; the hub is the smallest node."""
+    inside = Window.partitionBy("box").orderBy("node")
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entries = sets.select(F.explode("boxes").alias("box"), "node").select(
+        "box", "node", F.min("node").over(whole).alias("hub"), F.max("node").over(whole).alias("last"), F.lag("node").over(inside).alias("before"))
+    return entries.where("hub <> last and (before is null or before <> node)").select("box", "node", "hub")
+
+
+def _tokens_of(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
+    """(node, tokens), once for each set of the texts with the given keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {None}
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
+            sets = {}
+            for text in batch.column(0):
+                tokens = shingle_set(text.as_py(), width)
+                if (node := _node(tokens)) not in seen:
+                    sets[node] = tokens.view(np.int64)
+                    seen.add(node)
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), _lists([*sets.values()])], ["node", "tokens"])
+
+    texts = _texts(docs).join(small_side(keys, MAX_TEXT_KEYS), "text_key", "left_semi").select("text")
+    found = texts.mapInArrow(run, "node bigint, tokens array<bigint>")
     return stored(found.groupBy("node").agg(F.first("tokens").alias("tokens")), "token-sets")
 
 
 def _linked(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose sets link."""
+    pairs = stored(pairs, "pairs")
+    wanted = small_side(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), MAX_BROADCAST_ROWS)
+    tokens = tokens.join(wanted, "node", "left_semi")
     left, right = (tokens.select(F.col("node").alias(n), F.col("tokens").alias(t)) for n, t in (("u", "a"), ("v", "b")))
     common = F.size(F.array_intersect("a", "b"))
     joined = pairs.join(left, "u").join(right, "v")
@@ -190,7 +243,7 @@ def _candidates(members: DataFrame, tokens: DataFrame, percent: int, max_points:
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [np.bincount(np.array(t.as_py(), np.int64).view(np.uint64) >> np.uint64(57), minlength=GROUPS) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(counts)], ["node", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(counts).cast(pa.list_(pa.int32()))], ["node", "counts"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +264,7 @@ def _candidates(members: DataFrame, tokens: DataFrame, percent: int, max_points:
     blocks = [F.ceil(F.col(c) / max_points).cast("int") for c in ("n", "n_apart")]
     open_ = stored(members.join(sizes.select("box", blocks[0].alias("rows"), blocks[1].alias("columns")), "box"), "open-boxes")
     found = tokens.join(small_side(open_.select("node").distinct(), MAX_BROADCAST_ROWS), "node", "left_semi")
-    found = stored(found.mapInArrow(points, "node bigint, counts array<bigint>"), "count-vectors")
+    found = stored(found.mapInArrow(points, "node bigint, counts array<int>"), "count-vectors")
 
     deal = F.xxhash64("node")
     every = F.lit(0), F.pmod(deal, "rows").cast("int"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1))
@@ -223,18 +276,13 @@ def _candidates(members: DataFrame, tokens: DataFrame, percent: int, max_points:
     return pieces.select("points").mapInArrow(search, "u bigint, v bigint").distinct()
 
 
-def set_links(sets: DataFrame, percent: int = MIN_PERCENT, max_points: int = MAX_POINTS) -> DataFrame:
+def set_links(members: DataFrame, tokens: DataFrame, percent: int = MIN_PERCENT, max_points: int = MAX_POINTS) -> DataFrame:
     """Links (u, v) that connect the same nodes as all linked pairs do.
 
     Every set is first compared with one set of each of its boxes only, the hub: once with the first set, then with
-    the one that has the most links. That connects groups of near copies without listing their pairs. What is
-    left are boxes with several components, which the tree searches.
+    the one that has the most links, unless both link with the first. That connects groups of near copies without
+    listing their pairs. What is left are boxes with several components, which the tree searches.
     """
-    entries = sets.select(F.explode("boxes").alias("box"), "node")
-    shared = entries.groupBy("box").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
-    shared = stored(shared.select("box", "hub"), "shared-boxes")
-    members = stored(entries.join(small_side(shared, MAX_BROADCAST_ROWS), "box").distinct(), "box-members")
-    tokens = _tokens_of(sets, members)
 
     def to_hubs(rows: DataFrame) -> DataFrame:
         pairs = rows.where("node <> hub").select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v"))
@@ -242,9 +290,14 @@ def set_links(sets: DataFrame, percent: int = MIN_PERCENT, max_points: int = MAX
 
     links = to_hubs(members)
     degrees = stored(links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("degree")), "degrees")
-    hubs = members.join(small_side(degrees, MAX_BROADCAST_ROWS), "node").groupBy("box").agg(F.max_by("node", F.struct("degree", "node")).alias("central"))
+    # The hub is the smallest node of its box.
+    tied = links.select(F.col("u").alias("hub"), F.col("v").alias("node"), F.lit(True).alias("tied"))
+    members = members.join(small_side(tied, MAX_BROADCAST_ROWS), ["hub", "node"], "left").withColumn("tied", F.expr("tied is not null or node = hub"))
+    hubs = members.join(small_side(degrees, MAX_BROADCAST_ROWS), "node").groupBy("box").agg(
+        F.max(F.struct("degree", "node", "tied")).alias("most")).select("box", F.col("most.node").alias("central"), F.col("most.tied").alias("central_tied"))
     members = members.join(small_side(stored(hubs, "box-hubs"), MAX_BROADCAST_ROWS), "box", "left")
-    links = links.union(to_hubs(members.where("central <> hub").select("node", F.col("central").alias("hub")))).distinct()
+    others = members.where("central <> hub and not (tied and central_tied)").select("node", F.col("central").alias("hub"))
+    links = links.union(to_hubs(others)).distinct()
     members = members.select("box", "node", F.coalesce("central", "hub").alias("hub"))
 
     groups = small_side(stored(connected_components(links), "link-groups"), MAX_BROADCAST_ROWS)
@@ -261,10 +314,14 @@ def near_equal_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     the document itself included. A text with fewer words counts as one run. Null texts and texts without
     words have an empty set and link with nothing. Rows with a null doc_id get the smallest other id of their
     group, or null. Repeated rows return as often as they came; further columns are ignored. Tokens are told apart by 64-bit hashes.
+    `docs` is read twice: the second time only for texts that may link with others.
     """
     sets = stored(_sets(docs, width, percent), "shingle-sets")
-    first = stored(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
-    groups = stored(connected_components(set_links(sets, percent, max_points)), "set-groups")
+    first = stored(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key")), "distinct-sets")
+    members = stored(_box_members(sets), "box-members")
+    inside = small_side(members.select("node").distinct(), MAX_BROADCAST_ROWS)
+    tokens = _tokens_of(docs, stored(first.join(inside, "node", "left_semi").select("text_key"), "text-keys"), width)
+    groups = stored(connected_components(set_links(members, tokens, percent, max_points)), "set-groups")
     labelled = groups.join(first, "node")
     lowest = labelled.groupBy("component").agg(F.min("first_id").alias("lowest"))
     lowest = labelled.join(lowest, "component").select("node", "lowest")

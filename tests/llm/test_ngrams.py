@@ -86,3 +86,13 @@ def test_words_are_the_same_across_chunks(monkeypatch):
 
 def test_no_documents(spark):
     assert ngrams.near_equal_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_tokens_are_written_only_for_texts_that_may_link(spark, monkeypatch):
+    plain, tables, rng = ngrams.stored, [], random.Random(8)
+    monkeypatch.setattr(ngrams, "stored", lambda df, name: tables.append(plain(df, name)) or tables[-1])
+    texts = [" ".join(rng.choices(WORDS, k=200)) for _ in range(40)]
+    rows = [(i, t, "x", "y") for i, t in enumerate([*texts, texts[0] + " w1", texts[5]])]
+    found = ngrams.near_equal_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id != r.component_id} == {40: 0, 41: 5}
+    assert sum(t.count() for t in tables if "tokens" in t.columns) == 2
